@@ -9,11 +9,20 @@ lake root (see ``basketlake.session``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlake.operators import analytics, basket, quality
-from basketlake.schemas import FACT_SCHEMA, RAW_SCHEMA
-from basketlake.session import read_table
+from basketlake.operators import analytics, basket, profiling, quality
+from basketlake.plans import dashboard, profile_run, warehouse_refresh
+from basketlake.plans.layout import LakeLayout
+from basketlake.schemas import BATCHES_SCHEMA, FACT_SCHEMA, PAYLOAD_ROW_SCHEMA, RAW_SCHEMA
+from basketlake.session import new_run_dir, read_table, table_path
+from basketlake.sinks import reports, warehouse, zones
+from basketlake.sources import archive, batches, lake, payloads
+from basketlake.streaming import ingest
+
+log = logging.getLogger(__name__)
 
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,3 +118,197 @@ def conform_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = quality.conform_fact(quality.clean_rows(_raw(spark, tables_dir)))
     return basket.market_basket_pairs(fact)
+
+
+def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace a clean zone with the clean lines and return it as read back."""
+    zone = f"{new_run_dir(spark, 'clean_rows')}/clean"
+    zones.replace_zone(quality.clean_rows(_raw(spark, tables_dir)), zone)
+    return zones.read_zone_dir(spark, zone)
+
+
+def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace a rejected zone with the rejected lines and return it as read back."""
+    zone = f"{new_run_dir(spark, 'rejected_rows')}/rejected"
+    zones.replace_zone(quality.rejected_rows(_raw(spark, tables_dir)), zone)
+    return zones.read_zone_dir(spark, zone)
+
+
+# Warehouse refresh and loading.
+
+
+def _layout(spark: SparkSession, job: str) -> LakeLayout:
+    return LakeLayout(new_run_dir(spark, job))
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild zones and the fact table from all raw lines; return the fact table."""
+    result = warehouse_refresh.refresh_warehouse(_raw(spark, tables_dir), _layout(spark, "refresh_warehouse"))
+    log.info("stage counts raw=%d clean=%d rejected=%d loaded=%d", result.raw_rows, result.clean_rows,
+             result.rejected_rows, result.loaded_rows)
+    return result.fact
+
+
+def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = warehouse_refresh.refresh_warehouse(_raw(spark, tables_dir), _layout(spark, "stage_counts"))
+    return result.counts(spark)
+
+
+def replace_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = quality.conform_fact(quality.clean_rows(_raw(spark, tables_dir)))
+    return warehouse.replace_fact_table(fact, _layout(spark, "replace_fact_table").fact)
+
+
+def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the department report as one CSV file and read it back as text."""
+    report = analytics.top_departments(_fact(spark, tables_dir))
+    path = f"{new_run_dir(spark, 'write_report_csv')}/top_departments"
+    reports.write_report_csv(report, path)
+    return reports.read_report_csv(spark, path, report.columns)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.dashboard_refresh(_raw(spark, tables_dir), _layout(spark, "dashboard_refresh"))
+
+
+# Landed documents and nested batches.
+
+
+def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "order_payloads", PAYLOAD_ROW_SCHEMA)
+
+
+def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "order_batches", BATCHES_SCHEMA)
+
+
+def payload_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan every document; write the unreadable ones and those without orders to a report."""
+    docs = _payloads(spark, tables_dir)
+    report = f"{new_run_dir(spark, 'payload_scan')}/payload_failures"
+    payloads.payload_failures(docs).write.mode("overwrite").parquet(report)
+    log.info("documents that failed to parse or lack orders: %s", report)
+    return payloads.payload_scan(docs)
+
+
+def parse_payload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.parse_payload_lines(_payloads(spark, tables_dir))
+
+
+def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.ingest_counts(_payloads(spark, tables_dir))
+
+
+def archive_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every landed document by batch stamp and return the archive as read back."""
+    where = f"{new_run_dir(spark, 'archive_payloads')}/archive"
+    archive.archive_payloads(_payloads(spark, tables_dir), where)
+    return archive.read_archive(spark, where)
+
+
+def extract_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders of every batch; batches whose orders is NULL are written to a report."""
+    rows = _batches(spark, tables_dir)
+    report = f"{new_run_dir(spark, 'extract_orders')}/batches_without_orders"
+    batches.batches_without_orders(rows).write.mode("overwrite").parquet(report)
+    log.info("batches whose orders is NULL: %s", report)
+    return batches.extract_orders(rows)
+
+
+def flatten_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batches.flatten_orders(_batches(spark, tables_dir))
+
+
+def lake_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed raw lines as one table with the fixed raw schema."""
+    return lake.read_raw_table(spark, table_path(tables_dir, "order_lines"))
+
+
+def ingest_new_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed documents into a fresh raw zone; return the ingested lines."""
+    layout = _layout(spark, "ingest_new_payloads")
+    ingest.ingest_new_payloads(spark, tables_dir, layout, file_glob="order_payloads.parquet")
+    return lake.lake_scan(spark, layout.raw)
+
+
+def ingest_new_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the delivered nested batches into a fresh raw zone; return the lines."""
+    layout = _layout(spark, "ingest_new_batches")
+    ingest.ingest_new_batches(spark, tables_dir, layout, file_glob="order_batches.parquet")
+    return lake.lake_scan(spark, layout.raw)
+
+
+def incremental_clean_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate landed raw lines as a stream; return the clean zone."""
+    layout = _layout(spark, "incremental_clean_append")
+    ingest.incremental_clean_append(spark, tables_dir, layout, file_glob="order_lines.parquet")
+    return zones.read_zone(spark, layout.incremental_lines, zones.CLEAN)
+
+
+# Profiling of the raw lines.
+
+
+def profile_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_schema(_raw(spark, tables_dir))
+
+
+def select_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.select_by_type(_raw(spark, tables_dir), "numeric")
+
+
+def profile_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_nulls(_raw(spark, tables_dir))
+
+
+def profile_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_distinct(_raw(spark, tables_dir))
+
+
+def profile_numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_numeric_summary(_raw(spark, tables_dir))
+
+
+def profile_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_quantiles(_raw(spark, tables_dir))
+
+
+def profile_quantiles_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_quantiles_exact(_raw(spark, tables_dir))
+
+
+def profile_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_top_categories(_raw(spark, tables_dir))
+
+
+def null_rate_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.null_rate_series(_raw(spark, tables_dir))
+
+
+def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.histogram(_raw(spark, tables_dir))
+
+
+def histogram_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.histogram_sampled(_raw(spark, tables_dir))
+
+
+def boxplot_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.boxplot_stats(_raw(spark, tables_dir))
+
+
+def low_cardinality_top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.low_cardinality_top_values(_raw(spark, tables_dir))
+
+
+def lines_by_dow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.lines_by_dow(_raw(spark, tables_dir))
+
+
+def lines_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.lines_by_hour(_raw(spark, tables_dir))
+
+
+def profile_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every profiling report of the raw lines as CSV; return an index of them."""
+    out = f"{new_run_dir(spark, 'profile_dataset')}/reports"
+    return profile_run.profile_dataset(_raw(spark, tables_dir), out)

@@ -115,3 +115,60 @@ def conform_fact(clean: DataFrame) -> DataFrame:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
     return clean.select(*cols)
+
+
+# DuckDB statements over a view named ``order_lines`` stating the same
+# results, used by the tests.  ``trim(x, ' ')`` removes spaces only.
+
+_TYPED_SQL = """
+SELECT TRY_CAST(order_id AS INTEGER) AS order_id, TRY_CAST(user_id AS INTEGER) AS user_id,
+       TRY_CAST(order_number AS INTEGER) AS order_number, TRY_CAST(order_dow AS INTEGER) AS order_dow,
+       TRY_CAST(order_hour_of_day AS INTEGER) AS order_hour_of_day,
+       TRY_CAST(days_since_prior_order AS FLOAT) AS days_since_prior_order, eval_set,
+       TRY_CAST(product_id AS INTEGER) AS product_id, product_name, TRY_CAST(aisle_id AS INTEGER) AS aisle_id,
+       aisle, TRY_CAST(department_id AS INTEGER) AS department_id, department,
+       TRY_CAST(add_to_cart_order AS INTEGER) AS add_to_cart_order, TRY_CAST(reordered AS INTEGER) AS reordered
+FROM order_lines
+"""
+
+CAST_TYPES_SQL = _TYPED_SQL
+
+FLAG_MISSING_GAP_SQL = f"""
+SELECT *, days_since_prior_order IS NULL AS is_days_since_prior_order_missing FROM ({_TYPED_SQL})
+"""
+
+SENTINEL_TO_NULL_SQL = f"""
+SELECT * REPLACE (CASE WHEN lower(trim(department, ' ')) = 'missing' THEN NULL ELSE department END AS department)
+FROM ({_TYPED_SQL})
+"""
+
+_PREPARED_SQL = f"""
+SELECT * REPLACE (CASE WHEN lower(trim(department, ' ')) = 'missing' THEN NULL ELSE department END AS department)
+FROM ({FLAG_MISSING_GAP_SQL})
+"""
+
+_REQUIRED_SQL = " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_COLUMNS)
+_REQUIRED_KEEP_DEPARTMENT_SQL = " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_COLUMNS if c != "department")
+_RANGE_SQL = """coalesce(order_number >= 1, false) AND coalesce(order_dow BETWEEN 0 AND 6, false)
+ AND coalesce(order_hour_of_day BETWEEN 0 AND 23, false) AND coalesce(add_to_cart_order >= 1, false)
+ AND coalesce(reordered IN (0, 1), false)
+ AND (days_since_prior_order IS NULL OR (NOT isnan(days_since_prior_order) AND days_since_prior_order BETWEEN 0 AND 30))"""
+
+REQUIRED_VALID_SQL = f"SELECT *, ({_REQUIRED_SQL}) AS required_valid FROM ({_PREPARED_SQL})"
+RANGE_VALID_SQL = f"SELECT *, ({_RANGE_SQL}) AS range_valid FROM ({_PREPARED_SQL})"
+CLEAN_ROWS_SQL = f"SELECT * FROM ({_PREPARED_SQL}) WHERE ({_REQUIRED_SQL}) AND ({_RANGE_SQL})"
+CLEAN_ROWS_KEEP_MISSING_DEPARTMENT_SQL = (
+    f"SELECT * FROM ({_PREPARED_SQL}) WHERE ({_REQUIRED_KEEP_DEPARTMENT_SQL}) AND ({_RANGE_SQL})"
+)
+REJECTED_ROWS_SQL = f"SELECT * FROM ({_PREPARED_SQL}) WHERE NOT (({_REQUIRED_SQL}) AND ({_RANGE_SQL}))"
+CONFORM_FACT_SQL = f"""
+SELECT * REPLACE (CAST(CASE WHEN is_days_since_prior_order_missing THEN 1 ELSE 0 END AS TINYINT)
+                  AS is_days_since_prior_order_missing)
+FROM ({CLEAN_ROWS_SQL})
+"""
+STAGE_COUNTS_SQL = f"""
+SELECT CAST((SELECT count(*) FROM order_lines) AS BIGINT) AS raw_rows,
+       CAST((SELECT count(*) FROM ({CLEAN_ROWS_SQL})) AS BIGINT) AS clean_rows,
+       CAST((SELECT count(*) FROM ({REJECTED_ROWS_SQL})) AS BIGINT) AS rejected_rows,
+       CAST((SELECT count(*) FROM ({CLEAN_ROWS_SQL})) AS BIGINT) AS loaded_rows
+"""
