@@ -365,3 +365,118 @@ def lines_by_dow(df: DataFrame) -> DataFrame:
 
 def lines_by_hour(df: DataFrame) -> DataFrame:
     return lines_by(df, "order_hour_of_day")
+
+
+# DuckDB statements over a view named ``order_lines`` stating the same
+# reports for the raw order-line columns, used by the tests.
+
+_RAW_COLUMNS = [
+    "order_id", "user_id", "order_number", "order_dow", "order_hour_of_day", "days_since_prior_order",
+    "eval_set", "product_id", "product_name", "aisle_id", "aisle", "department_id", "department",
+    "add_to_cart_order", "reordered", "batch_id",
+]
+_RAW_STRING_COLUMNS = ["eval_set", "product_name", "aisle", "department", "batch_id"]
+_RAW_NUMERIC_COLUMNS = [c for c in _RAW_COLUMNS if c not in _RAW_STRING_COLUMNS]
+_RAW_TYPES = {c: ("StringType()" if c in _RAW_STRING_COLUMNS else
+                  "DoubleType()" if c == "days_since_prior_order" else "LongType()") for c in _RAW_COLUMNS}
+
+PROFILE_SCHEMA_SQL = "SELECT * FROM (VALUES {}) AS t(\"column\", spark_type, nullable)".format(
+    ", ".join(f"('{c}', '{_RAW_TYPES[c]}', true)" for c in _RAW_COLUMNS)
+)
+
+SELECT_BY_TYPE_SQL = "SELECT {} FROM order_lines".format(", ".join(_RAW_NUMERIC_COLUMNS))
+
+_NULLS_PART = """SELECT '{c}' AS "column", CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count,
+  CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE {c} IS NULL) / count(*) END AS null_rate,
+  CAST(count(*) - count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS non_null_count FROM order_lines"""
+
+PROFILE_NULLS_SQL = (
+    " UNION ALL ".join(_NULLS_PART.format(c=c) for c in _RAW_COLUMNS)
+    + ' ORDER BY null_rate DESC, "column"'
+)
+
+NULL_RATE_SERIES_SQL = f'SELECT "column", null_rate FROM ({PROFILE_NULLS_SQL}) ORDER BY null_rate, "column"'
+
+_DISTINCT_PART = """SELECT '{c}' AS "column",
+  CAST(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_count,
+  CASE WHEN count(*) = 0 THEN 0.0
+       ELSE (count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)) / count(*) END AS distinct_rate
+  FROM order_lines"""
+
+PROFILE_DISTINCT_SQL = (
+    " UNION ALL ".join(_DISTINCT_PART.format(c=c) for c in _RAW_COLUMNS)
+    + ' ORDER BY distinct_count DESC, "column"'
+)
+
+_EXACT_PART = """SELECT '{c}' AS "column", {cols} FROM (
+  SELECT quantile_disc(CAST({c} AS DOUBLE), [0.0, 0.25, 0.5, 0.75, 0.95, 0.99, 1.0]) AS q FROM order_lines)"""
+
+PROFILE_QUANTILES_EXACT_SQL = " UNION ALL ".join(
+    _EXACT_PART.format(c=c, cols=", ".join(f"q[{i + 1}] AS {n}" for i, n in enumerate(QUANTILE_NAMES)))
+    for c in KEY_NUMERIC_COLUMNS
+)
+
+_VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value FROM order_lines" for c in _RAW_STRING_COLUMNS
+)
+
+_TOP_VALUES_SQL = """
+WITH cells AS ({cells}),
+counts AS (SELECT "column", value, count(*) AS count FROM cells GROUP BY "column", value),
+card AS (SELECT "column", count(*) AS d FROM counts GROUP BY "column"),
+ranked AS (
+  SELECT c.*, row_number() OVER (PARTITION BY c."column" ORDER BY c.count DESC, c.value ASC NULLS LAST) AS rn
+  FROM counts c JOIN card USING ("column") WHERE {keep})
+SELECT "column", value, CAST(count AS BIGINT) AS count FROM ranked WHERE rn <= 20
+"""
+
+PROFILE_TOP_CATEGORIES_SQL = _TOP_VALUES_SQL.format(cells=_VALUE_COUNTS_SQL, keep="card.d >= 2")
+LOW_CARDINALITY_TOP_VALUES_SQL = _TOP_VALUES_SQL.format(cells=_VALUE_COUNTS_SQL, keep="card.d BETWEEN 2 AND 50")
+
+_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST({c} AS DOUBLE) AS x FROM order_lines "
+    f"WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))"
+    for c in HISTOGRAM_COLUMNS
+)
+
+HISTOGRAM_SQL = f"""
+WITH cells AS ({_CELLS_SQL}),
+s0 AS (SELECT "column", min(x) AS lo0, max(x) AS hi0 FROM cells GROUP BY "column"),
+s AS (SELECT "column", CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM s0),
+b AS (SELECT c."column", CAST(least(49, floor((c.x - s.lo) * 50.0 / (s.hi - s.lo))) AS INTEGER) AS bin
+      FROM cells c JOIN s USING ("column")),
+n AS (SELECT "column", bin, count(*) AS count FROM b GROUP BY "column", bin),
+g AS (SELECT "column", lo, hi, CAST(bin AS INTEGER) AS bin FROM s, range(0, 50) t(bin))
+SELECT g."column", g.bin, g.lo + g.bin * (g.hi - g.lo) / 50.0 AS lower,
+       g.lo + (g.bin + 1) * (g.hi - g.lo) / 50.0 AS upper, CAST(coalesce(n.count, 0) AS BIGINT) AS count
+FROM g LEFT JOIN n USING ("column", bin) ORDER BY g."column", g.bin
+"""
+
+_BOX_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", CAST({c} AS DOUBLE) AS x FROM order_lines "
+    f"WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))"
+    for c in KEY_NUMERIC_COLUMNS
+)
+
+BOXPLOT_STATS_SQL = f"""
+WITH cells AS ({_BOX_CELLS_SQL}),
+q AS (SELECT "column", quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM cells GROUP BY "column"),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f."column", f.q1, f.median, f.q3,
+       least(f.q1, min(c.x) FILTER (WHERE c.x >= f.lo)) AS whisker_low,
+       greatest(f.q3, max(c.x) FILTER (WHERE c.x <= f.hi)) AS whisker_high,
+       CAST(count(*) FILTER (WHERE c.x < f.lo OR c.x > f.hi) AS BIGINT) AS outlier_count
+FROM f JOIN cells c USING ("column")
+GROUP BY f."column", f.q1, f.median, f.q3 ORDER BY f."column"
+"""
+
+LINES_BY_DOW_SQL = (
+    "SELECT order_dow, CAST(count(*) AS BIGINT) AS count FROM order_lines GROUP BY order_dow "
+    "ORDER BY order_dow NULLS FIRST"
+)
+LINES_BY_HOUR_SQL = (
+    "SELECT order_hour_of_day, CAST(count(*) AS BIGINT) AS count FROM order_lines "
+    "GROUP BY order_hour_of_day ORDER BY order_hour_of_day NULLS FIRST"
+)

@@ -48,3 +48,10 @@ def archive_payloads(payloads: DataFrame, archive_dir: str) -> None:
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).json(archive_dir).select(*ARCHIVE_COLUMNS)
+
+
+# DuckDB statement over a view named ``order_payloads``, used by the tests.
+ARCHIVE_PAYLOADS_SQL = """
+SELECT payload_id, regexp_extract(file_name, '(\\d{8}_\\d{6})', 1) AS batch_id, file_name, body
+FROM order_payloads
+"""

@@ -32,3 +32,19 @@ def flatten_orders(batches: DataFrame) -> DataFrame:
     types = {f.name: f.dataType for f in RAW_SCHEMA.fields}
     return lines.select(*[F.col(c).cast(types[c]).alias(c) for c in LINE_FIELDS], F.col(BATCH_ID))
 
+
+
+# DuckDB statements over a view named ``order_batches``, used by the tests.
+
+_ORDER_COLS_SQL = ", ".join(f"o.{c} AS {c}" for c in ORDER_FIELDS)
+
+EXTRACT_ORDERS_SQL = f"""
+SELECT batch_id, {_ORDER_COLS_SQL}, CAST(len(o.products) AS INTEGER) AS n_products
+FROM (SELECT batch_id, unnest(orders) AS o FROM order_batches)
+"""
+
+FLATTEN_ORDERS_SQL = """
+SELECT {cols}, batch_id FROM (
+  SELECT batch_id, o, unnest(o.products) AS p FROM (SELECT batch_id, unnest(orders) AS o FROM order_batches))
+""".format(cols=", ".join([f"o.{c} AS {c}" for c in ORDER_FIELDS]
+                          + [f"p.{c} AS {c}" for c in LINE_FIELDS if c not in ORDER_FIELDS]))

@@ -72,3 +72,7 @@ def append_raw_lines(lines: DataFrame, raw_dir: str, feed: str = "appended") ->
     if feed in ("payloads", "batches"):
         raise ValueError(f"feed {feed!r} is written only by its stream")
     to_raw_schema(lines).write.mode("append").parquet(feed_path(raw_dir, feed))
+
+
+# DuckDB statement over a view named ``order_lines``, used by the tests.
+LAKE_SCAN_SQL = "SELECT * FROM order_lines"
