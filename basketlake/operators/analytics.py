@@ -217,3 +217,9 @@ def fact_row_count(fact: DataFrame) -> DataFrame:
 
 
 FACT_ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count FROM order_fact"
+
+# The department report as written to CSV and read back: every value as text.
+TOP_DEPARTMENTS_REPORT_CSV_SQL = f"""
+SELECT department, CAST(total_orders AS VARCHAR) AS total_orders, CAST(total_items AS VARCHAR) AS total_items
+FROM ({TOP_DEPARTMENTS_SQL})
+"""

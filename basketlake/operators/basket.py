@@ -93,3 +93,13 @@ HAVING count(*) >= 3
 ORDER BY co_occurrence DESC, product_a ASC NULLS LAST, product_b ASC NULLS LAST
 LIMIT 30
 """
+
+
+def _clean_pairs_sql() -> str:
+    from basketlake.operators.quality import CONFORM_FACT_SQL
+
+    return MARKET_BASKET_PAIRS_SQL.replace("order_fact", f"({CONFORM_FACT_SQL})")
+
+
+# The same pairs over the lines that validation keeps from the raw zone.
+CLEAN_BASKET_PAIRS_SQL = _clean_pairs_sql()
