@@ -47,6 +47,15 @@ class RefreshResult:
             )
 
 
+def _observed(observation: Observation) -> dict | None:
+    """Metrics of a finished observation, or None when the plan reported none."""
+    try:
+        values = observation.get
+    except Exception:
+        return None
+    return values or None
+
+
 def refresh_warehouse(
     raw: DataFrame,
     layout: LakeLayout,
@@ -65,22 +74,27 @@ def refresh_warehouse(
         F.count_if(~F.col(VALID)).alias("rejected_rows"),
     )
     replace_zones(validated, layout.lines)
-    seen = stage.get
-    raw_rows, clean_rows = int(seen.get("raw_rows", 0)), int(seen.get("clean_rows", 0))
-    rejected_rows = int(seen.get("rejected_rows", 0))
-
     clean = read_zone(spark, layout.lines, CLEAN)
+    rejected = read_zone(spark, layout.lines, REJECTED)
+    seen = _observed(stage)
+    if seen is None:
+        # The optimizer drops the observed node from a plan it proves empty;
+        # count the written zones instead (footer metadata only).
+        seen = {"clean_rows": clean.count(), "rejected_rows": rejected.count()}
+        seen["raw_rows"] = seen["clean_rows"] + seen["rejected_rows"]
+
     loaded = Observation("load")
     fact = conform_fact(clean).observe(loaded, F.count(F.lit(1)).alias("loaded_rows"))
     table_df = replace_fact_table(fact, layout.fact, table=table, database=database, buckets=buckets)
+    load_seen = _observed(loaded) or {"loaded_rows": table_df.count()}
     result = RefreshResult(
         fact=table_df,
         clean=clean,
-        rejected=read_zone(spark, layout.lines, REJECTED),
-        raw_rows=raw_rows,
-        clean_rows=clean_rows,
-        rejected_rows=rejected_rows,
-        loaded_rows=int(loaded.get.get("loaded_rows", 0)),
+        rejected=rejected,
+        raw_rows=int(seen["raw_rows"]),
+        clean_rows=int(seen["clean_rows"]),
+        rejected_rows=int(seen["rejected_rows"]),
+        loaded_rows=int(load_seen["loaded_rows"]),
     )
     result.check()
     return result
