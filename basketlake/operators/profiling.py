@@ -99,23 +99,53 @@ def null_rate_series(df: DataFrame) -> DataFrame:
     return profile_nulls(df).select("column", "null_rate").orderBy(F.col("null_rate").asc(), F.col("column").asc())
 
 
-def _distinct_with_null(c: Column) -> Column:
-    """Distinct values with NULL counted as one value when present (all NaN are one)."""
-    return F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))
+def _typed_cell(name: str, dtype: T.DataType) -> Column:
+    """A column value in one of three typed slots, so that all columns unpivot together.
+
+    Integers keep their exact value, floating values keep float semantics
+    (all NaN are one value, -0.0 equals 0.0), and everything else compares
+    by its text form.  A NULL fills every slot with NULL, so it groups as a
+    value of its own.
+    """
+    c = F.col(f"`{name}`")
+    integral = isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+    floating = isinstance(dtype, (T.FloatType, T.DoubleType))
+    complex_ = isinstance(dtype, (T.ArrayType, T.MapType, T.StructType))
+    text = F.to_json(c) if complex_ else (F.base64(c) if isinstance(dtype, T.BinaryType) else c.cast("string"))
+    return F.struct(
+        F.lit(name).alias("column"),
+        (c.cast("bigint") if integral else F.lit(None).cast("bigint")).alias("i"),
+        (c.cast("double") if floating else F.lit(None).cast("double")).alias("d"),
+        (F.lit(None).cast("string") if integral or floating else text).alias("s"),
+    )
 
 
 def profile_distinct(df: DataFrame) -> DataFrame:
-    """Exact distinct values per column, NULL counted as a value, highest first."""
+    """Exact distinct values per column, NULL counted as a value, highest first.
+
+    All columns are unpivoted into typed slots and grouped once by
+    ``(column, value)``; partial aggregation collapses repeated values before
+    the shuffle, so a hot value costs one row per task.
+    """
+    spark = df.sparkSession
     names = df.columns
-    row = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[_distinct_with_null(F.col(f"`{c}`")).alias(f"{c}__distinct_count") for c in names],
+    if not names:
+        return spark.createDataFrame([], "column string, distinct_count bigint, distinct_rate double")
+    cells = F.explode(F.array(*[_typed_cell(f.name, f.dataType) for f in df.schema.fields]))
+    values = df.select(cells.alias("cell")).select("cell.*").groupBy("column", "i", "d", "s").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    row = row.select(
-        *[F.col(f"`{c}__distinct_count`") for c in names],
-        *[safe_ratio(F.col(f"`{c}__distinct_count`"), F.col("__rows")).alias(f"{c}__distinct_rate") for c in names],
+    per_column = values.groupBy("column").agg(
+        F.count(F.lit(1)).alias("distinct_count"), F.sum("n").alias("rows")
+    )
+    # Every column is listed, so an empty input still reports each one.
+    listed = spark.createDataFrame([(n,) for n in names], "column string")
+    # One row per column: a size-bounded broadcast.
+    out = listed.join(F.broadcast(per_column), "column", "left").select(
+        "column",
+        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"),
+        safe_ratio(F.col("distinct_count"), F.col("rows")).alias("distinct_rate"),
     )
-    out = _stack(row, names, [("distinct_count", "bigint"), ("distinct_rate", "double")])
     return out.orderBy(F.col("distinct_count").desc(), F.col("column").asc())
 
 

@@ -7,7 +7,8 @@ self-join find their input already partitioned by order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from basketlake.operators import analytics, basket
 from basketlake.plans.layout import LakeLayout
@@ -42,6 +43,7 @@ def dashboard_refresh(raw: DataFrame, layout: LakeLayout, buckets: int | None =
     index = []
     for name, ds in dashboard_datasets(result.fact).items():
         path = f"{layout.dashboard}/{name}"
-        ds.write.mode("overwrite").parquet(path)
-        index.append((name, path, spark.read.parquet(path).count()))
+        written = Observation(f"dataset-{name}")
+        ds.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        index.append((name, path, int(written.get.get("rows", 0))))
     return spark.createDataFrame(index, INDEX_SCHEMA)

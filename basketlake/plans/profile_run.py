@@ -1,13 +1,15 @@
 """Run every profiling report on one dataset and write each as a CSV file.
 
-The dataset is persisted once and shared by all reports; each report is a
-small aggregated table written with a header and no index column.
+The dataset is persisted once and shared by all reports, so the source is
+read a single time; each report is a small aggregated table written with a
+header and no index column.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from basketlake.operators import profiling
 from basketlake.sinks.reports import write_report_csv
@@ -34,7 +36,13 @@ INDEX_SCHEMA = "report string, path string, row_count bigint"
 def profile_dataset(df: DataFrame, out_dir: str) -> DataFrame:
     """Write every report under ``out_dir`` and return an index of them."""
     spark = df.sparkSession
-    shared = df.persist(StorageLevel.MEMORY_AND_DISK)
+    shared = df
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        # A few large input splits would leave the cached copy, and every
+        # report over it, on a few cores: spread it once before caching.
+        shared = df.repartition(parallelism)
+    shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
     index = []
     try:
         for name, report in PROFILE_REPORTS.items():
@@ -42,10 +50,11 @@ def profile_dataset(df: DataFrame, out_dir: str) -> DataFrame:
                 column = "order_dow" if name.endswith("dow") else "order_hour_of_day"
                 if column not in shared.columns:
                     continue
-            table = report(shared)
+            written = Observation(f"report-{name}")
+            table = report(shared).observe(written, F.count(F.lit(1)).alias("rows"))
             path = f"{out_dir.rstrip('/')}/{name}"
             write_report_csv(table, path)
-            index.append((name, path, spark.read.option("header", "true").csv(path).count()))
+            index.append((name, path, int(written.get.get("rows", 0))))
     finally:
         shared.unpersist()
     return spark.createDataFrame(index, INDEX_SCHEMA)
