@@ -120,6 +120,10 @@ def clean_basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return basket.market_basket_pairs(fact)
 
 
+def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rejection_reasons(_raw(spark, tables_dir))
+
+
 def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace a clean zone with the clean lines and return it as read back."""
     zone = f"{new_run_dir(spark, 'clean_rows')}/clean"

@@ -16,9 +16,11 @@ from basketlake.functions.casting import safe_float, safe_int
 from basketlake.functions.rules import (
     REQUIRED_COLUMNS,
     department_sentinel_to_null,
+    range_rules,
     range_valid,
     required_valid,
 )
+from basketlake.functions.stats import safe_ratio
 from basketlake.schemas import (
     FACT_SCHEMA,
     GAP,
@@ -101,6 +103,30 @@ def rejected_rows(raw: DataFrame, keep_missing_department: bool = False) -> Data
     return validate(raw, keep_missing_department).filter(~F.col(VALID)).drop(VALID)
 
 
+def rejection_reasons(raw: DataFrame, keep_missing_department: bool = False) -> DataFrame:
+    """Lines failing each rule, for auditing the rejected zone (one aggregate pass).
+
+    One row per rule: ``missing_<column>`` for each required column and the
+    six range rules by name, plus ``any_rule`` for lines rejected at all.  A
+    line failing several rules counts once under each.
+    """
+    prepared = prepare_lines(raw)
+    checks = [(f"missing_{c}", F.col(c).isNotNull()) for c in required_columns(keep_missing_department)]
+    checks += list(range_rules().items())
+    valid = required_valid(required_columns(keep_missing_department)) & range_valid()
+    counts = prepared.agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.count_if(~F.coalesce(rule, F.lit(False))).alias(name) for name, rule in checks],
+        F.count_if(~valid).alias("any_rule"),
+    )
+    names = [name for name, _ in checks] + ["any_rule"]
+    cells = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("failed_lines")) for n in names])
+    out = counts.select(F.col("__rows"), F.inline(cells))
+    return out.select(
+        "rule", "failed_lines", safe_ratio(F.col("failed_lines"), F.col("__rows")).alias("failed_rate")
+    )
+
+
 def conform_fact(clean: DataFrame) -> DataFrame:
     """Select the sixteen fact columns in table order with the fact types.
 
@@ -172,3 +198,21 @@ SELECT CAST((SELECT count(*) FROM order_lines) AS BIGINT) AS raw_rows,
        CAST((SELECT count(*) FROM ({REJECTED_ROWS_SQL})) AS BIGINT) AS rejected_rows,
        CAST((SELECT count(*) FROM ({CLEAN_ROWS_SQL})) AS BIGINT) AS loaded_rows
 """
+
+_RULE_SQL = [(f"missing_{c}", f"{c} IS NOT NULL") for c in REQUIRED_COLUMNS] + [
+    ("order_number_at_least_1", "coalesce(order_number >= 1, false)"),
+    ("order_dow_0_to_6", "coalesce(order_dow BETWEEN 0 AND 6, false)"),
+    ("order_hour_0_to_23", "coalesce(order_hour_of_day BETWEEN 0 AND 23, false)"),
+    ("add_to_cart_order_at_least_1", "coalesce(add_to_cart_order >= 1, false)"),
+    ("reordered_0_or_1", "coalesce(reordered IN (0, 1), false)"),
+    ("gap_null_or_0_to_30", "(days_since_prior_order IS NULL OR (NOT isnan(days_since_prior_order) "
+                            "AND days_since_prior_order BETWEEN 0 AND 30))"),
+    ("any_rule", f"(({_REQUIRED_SQL}) AND ({_RANGE_SQL}))"),
+]
+
+REJECTION_REASONS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS rule, CAST(count(*) FILTER (WHERE NOT {cond}) AS BIGINT) AS failed_lines, "
+    f"CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE NOT {cond}) / count(*) END AS failed_rate "
+    f"FROM ({_PREPARED_SQL})"
+    for name, cond in _RULE_SQL
+)
