@@ -2,9 +2,14 @@
 
 The fact table is a Parquet table bucketed by ``order_id`` and sorted by
 ``(order_id, product_id)`` inside each bucket, at an explicit location so
-its files outlive the session catalog.  Rows are hash-partitioned into the
-buckets before the write, so each bucket is one file, and later jobs that
-group or self-join on ``order_id`` read it without a shuffle.
+its files outlive the session catalog.  Later jobs that group or self-join
+on ``order_id`` read it without a shuffle.
+
+Before the write, rows are rebalanced by ``order_id`` with as many hash
+partitions as buckets, so an ordinary bucket is written by one task as one
+file.  Rebalancing (unlike a plain repartition) lets adaptive execution
+split a skewed partition: an order holding a large share of all lines is
+written by several tasks, as several files of its bucket.
 """
 
 from __future__ import annotations
@@ -45,17 +50,20 @@ def replace_fact_table(
     n = _buckets(spark, buckets)
     name = f"`{database}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+    balanced = fact.select(*FACT_COLUMNS).hint("rebalance", n, "order_id")
+    _write_bucketed(balanced, n, location, name)
+    return spark.table(name)
+
+
+def _write_bucketed(df: DataFrame, n: int, location: str, name: str) -> None:
     (
-        fact.select(*FACT_COLUMNS)
-        .repartition(n, "order_id")
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .format("parquet")
         .bucketBy(n, "order_id")
         .sortBy("order_id", "product_id")
         .option("path", location)
         .saveAsTable(name)
     )
-    return spark.table(name)
 
 
 def register_fact_table(
