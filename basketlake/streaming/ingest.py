@@ -15,6 +15,7 @@ from basketlake.sinks.zones import ZONE, zoned
 from basketlake.sources.archive import archive_records
 from basketlake.sources.batches import batches_without_orders, flatten_orders
 from basketlake.sources.lake import feed_path, to_raw_schema
+from basketlake.sources.landing import stream_document_files
 from basketlake.sources.payloads import payload_failures, payload_lines_with_stamp
 
 log = logging.getLogger(__name__)
@@ -54,17 +55,22 @@ def _run(df: DataFrame, fmt: str, path: str, checkpoint: str, partition_by: list
 
 
 def ingest_new_payloads(spark: SparkSession, landing_dir: str, layout: LakeLayout, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamRun:
+                        max_files_per_trigger: int | None = None, document_files: bool = False) -> StreamRun:
     """Archive new documents, then append their lines to the raw zone and report failures.
 
     The archive stream runs first, so every document (unreadable ones
     included) is kept verbatim before anything parses it.  Lines carry the
     document's landing stamp as ``batch_id``.  Nothing is deduplicated: a
     body landed under two file names contributes its lines twice.
+
+    The landing folder holds Parquet files of document rows, or with
+    ``document_files`` one JSON document per file.
     """
     run = StreamRun()
 
     def source() -> DataFrame:
+        if document_files:
+            return stream_document_files(spark, landing_dir, file_glob or "*.json", max_files_per_trigger)
         return landing_stream(spark, landing_dir, PAYLOAD_ROW_SCHEMA, file_glob, max_files_per_trigger)
 
     run.input_rows["archive"] = _run(

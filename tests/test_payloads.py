@@ -153,3 +153,47 @@ def test_batches_flatten_and_report(spark, sf001):
     nulls = sum(1 for r in rows.collect() if r.orders is None)
     assert batches.batches_without_orders(rows).count() == nulls
     assert batches.flatten_orders(rows).columns == LINE_FIELDS + ["batch_id"]
+
+
+def test_landing_folder_of_document_files(spark, sf001, scratch_dir):
+    from basketlake.plans.layout import LakeLayout
+    from basketlake.sources import lake, landing
+    from basketlake.streaming import ingest
+
+    docs = spark.read.parquet(f"{sf001}/order_payloads.parquet")
+    folder = f"{scratch_dir}/landing"
+    import os
+    os.makedirs(folder)
+    rows = docs.collect()
+    for r in rows[:6]:
+        with open(os.path.join(folder, r.file_name), "w", encoding="utf-8") as fh:
+            fh.write(r.body)
+    read = landing.read_document_files(spark, folder)
+    assert sorted(r.body for r in read.collect()) == sorted(r.body for r in rows[:6])
+    expected = payloads.payload_lines_with_stamp(docs.filter(docs.payload_id.isin([r.payload_id for r in rows[:6]])))
+    layout = LakeLayout(f"{scratch_dir}/lake")
+    ingest.ingest_new_payloads(spark, folder, layout, document_files=True)
+    assert lake.lake_scan(spark, layout.raw).exceptAll(expected).count() == 0
+    assert expected.exceptAll(lake.lake_scan(spark, layout.raw)).count() == 0
+    for r in rows[6:]:
+        with open(os.path.join(folder, r.file_name), "w", encoding="utf-8") as fh:
+            fh.write(r.body)
+    ingest.ingest_new_payloads(spark, folder, layout, document_files=True)
+    ingest.ingest_new_payloads(spark, folder, layout, document_files=True)
+    assert lake.lake_scan(spark, layout.raw).count() == payloads.payload_lines_with_stamp(docs).count()
+
+
+def test_json_lines_landing(spark, sf001, scratch_dir):
+    from basketlake.sources import landing
+
+    docs = spark.read.parquet(f"{sf001}/order_payloads.parquet").collect()
+    readable = []
+    for r in docs:
+        try:
+            readable.append(json.dumps(json.loads(r.body)))
+        except ValueError:
+            continue
+    with open(f"{scratch_dir}/batch.json", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(readable) + "\n")
+    rows = landing.read_document_files(spark, scratch_dir, json_lines=True)
+    assert rows.count() == len(readable) == rows.select("payload_id").distinct().count()
