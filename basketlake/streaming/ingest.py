@@ -39,19 +39,30 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema, file_glob: str
     return reader.parquet(landing_dir)
 
 
-def _run(df: DataFrame, fmt: str, path: str, checkpoint: str, partition_by: list[str] | None = None,
-         options: dict[str, str] | None = None) -> int:
+def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, partition_by: list[str] | None = None,
+           options: dict[str, str] | None = None) -> StreamingQuery:
     writer = df.writeStream.format(fmt).outputMode("append").option("path", path)
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query: StreamingQuery = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+    return writer.start()
+
+
+def _finish(*queries: StreamingQuery) -> list[int]:
+    """Wait for every query; raise the first failure; rows each one read."""
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+    return [sum(int(p.get("numInputRows", 0)) for p in q.recentProgress) for q in queries]
+
+
+def _run(df: DataFrame, fmt: str, path: str, checkpoint: str, partition_by: list[str] | None = None,
+         options: dict[str, str] | None = None) -> int:
+    return _finish(_start(df, fmt, path, checkpoint, partition_by, options))[0]
 
 
 def ingest_new_payloads(spark: SparkSession, landing_dir: str, layout: LakeLayout, file_glob: str | None = None,
@@ -77,14 +88,16 @@ def ingest_new_payloads(spark: SparkSession, landing_dir: str, layout: LakeLayou
         archive_records(source()), "json", layout.archive, layout.checkpoint("payload_archive"),
         partition_by=["batch_id"], options={"compression": "gzip"},
     )
-    run.input_rows["lines"] = _run(
+    # Once archived, parsing into lines and reporting failures run side by side.
+    lines = _start(
         to_raw_schema(payload_lines_with_stamp(source())), "parquet", feed_path(layout.raw, "payloads"),
         layout.checkpoint("payload_lines"),
     )
-    run.input_rows["failures"] = _run(
+    failures = _start(
         payload_failures(source()), "parquet", layout.report("payload_failures"),
         layout.checkpoint("payload_failures"),
     )
+    run.input_rows["lines"], run.input_rows["failures"] = _finish(lines, failures)
     log.info("payload ingest read %s", run.input_rows)
     return run
 
@@ -97,14 +110,15 @@ def ingest_new_batches(spark: SparkSession, landing_dir: str, layout: LakeLayout
     def source() -> DataFrame:
         return landing_stream(spark, landing_dir, BATCHES_SCHEMA, file_glob, max_files_per_trigger)
 
-    run.input_rows["lines"] = _run(
+    lines = _start(
         to_raw_schema(flatten_orders(source())), "parquet", feed_path(layout.raw, "batches"),
         layout.checkpoint("batch_lines"),
     )
-    run.input_rows["failures"] = _run(
+    failures = _start(
         batches_without_orders(source()), "parquet", layout.report("batches_without_orders"),
         layout.checkpoint("batch_failures"),
     )
+    run.input_rows["lines"], run.input_rows["failures"] = _finish(lines, failures)
     log.info("batch ingest read %s", run.input_rows)
     return run
 
