@@ -26,10 +26,6 @@ HISTOGRAM_BINS = 50
 TOP_N = 20
 
 
-def _lit_str(s: str) -> Column:
-    return F.lit(s)
-
-
 def _present(df: DataFrame, wanted: list[str]) -> list[str]:
     have = set(df.columns)
     return [c for c in wanted if c in have]
@@ -39,7 +35,7 @@ def _stack(row: DataFrame, names: list[str], fields: list[tuple[str, str]]) -> D
     """Turn a one-row frame with ``<column>__<field>`` cells into one row per column."""
     parts = []
     for name in names:
-        parts.append(F.struct(_lit_str(name).alias("column"), *[
+        parts.append(F.struct(F.lit(name).alias("column"), *[
             F.col(f"`{name}__{f}`").cast(t).alias(f) for f, t in fields
         ]))
     return row.select(F.inline(F.array(*parts)))
@@ -334,17 +330,25 @@ def _sampled_cells(df: DataFrame, names: list[str], sample_limit: int | None) ->
     return out
 
 
-def boxplot_stats(df: DataFrame, columns: list[str] | None = None, sample_limit: int | None = None) -> DataFrame:
+def boxplot_stats(df: DataFrame, columns: list[str] | None = None, sample_limit: int | None = None,
+                  exact: bool = True) -> DataFrame:
     """Quartiles (linearly interpolated), whiskers and outlier count per column.
 
     Whiskers reach the most extreme values within 1.5 IQR of the box and
     never end inside it; values beyond them are outliers.  Exact quartiles
-    keep one counter per distinct value, which suits these small integer
-    domains.  Columns without values are skipped.
+    keep one counter per distinct value of a column, which suits small
+    integer domains such as positions and day gaps; for columns with very
+    many distinct values pass ``exact=False`` to use the 1 % rank-error
+    sketch (quartiles are then data values, not interpolated).  Columns
+    without values are skipped.
     """
     names = _present(df, KEY_NUMERIC_COLUMNS if columns is None else columns)
     cells = _sampled_cells(df, names, sample_limit)
-    quartiles = cells.groupBy("column").agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("q"))
+    if exact:
+        q = F.percentile("x", [0.25, 0.5, 0.75])
+    else:
+        q = F.percentile_approx("x", [0.25, 0.5, 0.75], SKETCH_ACCURACY)
+    quartiles = cells.groupBy("column").agg(q.alias("q"))
     box = quartiles.select(
         "column",
         F.col("q")[0].alias("q1"),

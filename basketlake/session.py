@@ -10,7 +10,6 @@ checkpoint directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,11 +56,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job, never shared with another run."""
     return f"{lake_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` if it is local, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
