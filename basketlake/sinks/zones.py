@@ -29,8 +29,18 @@ def zoned(validated: DataFrame) -> DataFrame:
 
 
 def replace_zones(validated: DataFrame, lines_dir: str) -> None:
-    """Replace both zones with the validated lines (one scan, one write)."""
-    zoned(validated).write.mode("overwrite").partitionBy(ZONE).parquet(lines_dir)
+    """Replace both zones with the validated lines (one scan, one write).
+
+    The replacement is whole even in sessions that default to dynamic
+    partition overwrite, so a zone that receives no rows ends up empty.
+    """
+    (
+        zoned(validated)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(ZONE)
+        .parquet(lines_dir)
+    )
 
 
 def read_zone(spark: SparkSession, lines_dir: str, zone: str) -> DataFrame:
