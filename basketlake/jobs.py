@@ -17,7 +17,7 @@ from basketlake.operators import analytics, basket, profiling, quality
 from basketlake.plans import dashboard, profile_run, warehouse_refresh
 from basketlake.plans.layout import LakeLayout
 from basketlake.schemas import BATCHES_SCHEMA, FACT_SCHEMA, PAYLOAD_ROW_SCHEMA, RAW_SCHEMA
-from basketlake.session import new_run_dir, read_table, table_path
+from basketlake.session import new_run_dir, read_table, table_glob, table_path
 from basketlake.sinks import reports, warehouse, zones
 from basketlake.sources import archive, batches, lake, payloads
 from basketlake.streaming import ingest
@@ -231,21 +231,21 @@ def lake_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_new_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed documents into a fresh raw zone; return the ingested lines."""
     layout = _layout(spark, "ingest_new_payloads")
-    ingest.ingest_new_payloads(spark, tables_dir, layout, file_glob="order_payloads.parquet")
+    ingest.ingest_new_payloads(spark, table_glob(tables_dir, "order_payloads"), layout)
     return lake.lake_scan(spark, layout.raw)
 
 
 def ingest_new_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the delivered nested batches into a fresh raw zone; return the lines."""
     layout = _layout(spark, "ingest_new_batches")
-    ingest.ingest_new_batches(spark, tables_dir, layout, file_glob="order_batches.parquet")
+    ingest.ingest_new_batches(spark, table_glob(tables_dir, "order_batches"), layout)
     return lake.lake_scan(spark, layout.raw)
 
 
 def incremental_clean_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate landed raw lines as a stream; return the clean zone."""
     layout = _layout(spark, "incremental_clean_append")
-    ingest.incremental_clean_append(spark, tables_dir, layout, file_glob="order_lines.parquet")
+    ingest.incremental_clean_append(spark, table_glob(tables_dir, "order_lines"), layout)
     return zones.read_zone(spark, layout.incremental_lines, zones.CLEAN)
 
 

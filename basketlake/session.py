@@ -24,6 +24,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A path pattern matching one table stored as a single file or as a folder of parts.
+
+    File streams need a folder or a pattern, not a bare file path.
+    """
+    return f"{table_path(tables_dir, name)}*"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

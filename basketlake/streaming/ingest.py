@@ -30,7 +30,10 @@ class StreamRun:
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a landing folder of Parquet files."""
+    """A file stream over a landing folder (or path pattern) of Parquet files.
+
+    ``file_glob`` filters file names inside the folder.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
