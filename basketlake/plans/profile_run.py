@@ -33,12 +33,20 @@ PROFILE_REPORTS = {
 INDEX_SCHEMA = "report string, path string, row_count bigint"
 
 
+def _parallelism(df: DataFrame) -> tuple[int, int]:
+    """(default parallelism, input partitions), or (0, 0) where the session cannot tell."""
+    try:
+        return df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    except Exception:
+        return 0, 0
+
+
 def profile_dataset(df: DataFrame, out_dir: str) -> DataFrame:
     """Write every report under ``out_dir`` and return an index of them."""
     spark = df.sparkSession
     shared = df
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    parallelism, partitions = _parallelism(df)
+    if partitions < parallelism:
         # A few large input splits would leave the cached copy, and every
         # report over it, on a few cores: spread it once before caching.
         shared = df.repartition(parallelism)

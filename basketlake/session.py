@@ -39,16 +39,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) ->
     return reader.parquet(table_path(tables_dir, name))
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have the setting.
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local one only if unset."""
     configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        configured = tempfile.mkdtemp(prefix="basketlake-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    spark.sparkContext.setCheckpointDir(configured)
+    if configured:
+        return configured
+    current = _context_checkpoint_dir(spark)
+    if current:
+        return current
+    configured = tempfile.mkdtemp(prefix="basketlake-checkpoints-")
+    spark.conf.set(CHECKPOINT_CONF, configured)
+    try:
+        spark.sparkContext.setCheckpointDir(configured)
+    except Exception:
+        pass
     return configured
 
 
