@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlake.operators import analytics, basket, profiling, quality
+from basketlake.operators import analytics, basket, profiling, quality, relanded
 from basketlake.plans import dashboard, profile_run, warehouse_refresh
 from basketlake.plans.layout import LakeLayout
 from basketlake.schemas import BATCHES_SCHEMA, FACT_SCHEMA, PAYLOAD_ROW_SCHEMA, RAW_SCHEMA
@@ -223,6 +223,16 @@ def flatten_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batches.flatten_orders(_batches(spark, tables_dir))
 
 
+def relanded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed documents whose identical body also landed under another payload."""
+    return relanded.relanded_documents(_payloads(spark, tables_dir))
+
+
+def relanded_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw batches whose distinct lines landed again under another stamp."""
+    return relanded.relanded_batches(_raw(spark, tables_dir))
+
+
 def lake_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed raw lines as one table with the fixed raw schema."""
     return lake.read_raw_table(spark, table_path(tables_dir, "order_lines"))

@@ -71,3 +71,14 @@ def test_pairs_match_brute_force(spark, drawn):
     fact = _fact(spark, lines)
     got = {(a, b): c for a, b, c in basket.pair_counts(fact, products_per_task=3).collect()}
     assert got == dict(brute_pairs(lines))
+
+
+def test_document_landed_many_times(spark):
+    from basketlake.operators import relanded
+    from basketlake.schemas import PAYLOAD_ROW_SCHEMA
+
+    # Made-up documents: one body landed 50 times, another once.
+    rows = [(i, f"orders_raw_20260501_{i:06d}.json", None, '{"orders": []}') for i in range(1, 51)]
+    rows.append((99, "orders_raw_20260502_000000.json", None, '{"orders": [ ]}'))
+    out = relanded.relanded_documents(spark.createDataFrame(rows, PAYLOAD_ROW_SCHEMA)).collect()
+    assert len(out) == 50 and {r.copies for r in out} == {50} and {r.first_payload_id for r in out} == {1}
