@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from basketlake.operators import analytics, basket
+from basketlake.plans.concurrent import DEFAULT_WORKERS, run_all
 from basketlake.plans.layout import LakeLayout
 from basketlake.plans.warehouse_refresh import refresh_warehouse
 
@@ -36,14 +37,26 @@ def dashboard_datasets(fact: DataFrame) -> dict[str, DataFrame]:
     return {name: query(fact) for name, query in DASHBOARD_QUERIES.items()}
 
 
-def dashboard_refresh(raw: DataFrame, layout: LakeLayout, buckets: int | None = None) -> DataFrame:
-    """Refresh the warehouse from ``raw``, write each dataset, return an index of them."""
-    spark = raw.sparkSession
-    result = refresh_warehouse(raw, layout, buckets=buckets)
-    index = []
-    for name, ds in dashboard_datasets(result.fact).items():
-        path = f"{layout.dashboard}/{name}"
+def _write_dataset(name: str, ds: DataFrame, path: str):
+    def action() -> tuple[str, str, int]:
         written = Observation(f"dataset-{name}")
         ds.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        index.append((name, path, int(written.get.get("rows", 0))))
+        return name, path, int(written.get.get("rows", 0))
+
+    return action
+
+
+def dashboard_refresh(raw: DataFrame, layout: LakeLayout, buckets: int | None = None,
+                      max_workers: int = DEFAULT_WORKERS) -> DataFrame:
+    """Refresh the warehouse from ``raw``, write each dataset, return an index of them.
+
+    The datasets are independent, so up to ``max_workers`` are written at once.
+    """
+    spark = raw.sparkSession
+    result = refresh_warehouse(raw, layout, buckets=buckets)
+    actions = {
+        name: _write_dataset(name, ds, f"{layout.dashboard}/{name}")
+        for name, ds in dashboard_datasets(result.fact).items()
+    }
+    index = list(run_all(actions, max_workers).values())
     return spark.createDataFrame(index, INDEX_SCHEMA)

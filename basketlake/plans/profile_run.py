@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from basketlake.operators import profiling
+from basketlake.plans.concurrent import DEFAULT_WORKERS, run_all
 from basketlake.sinks.reports import write_report_csv
 
 # Report name -> function of the dataset.
@@ -41,8 +42,20 @@ def _parallelism(df: DataFrame) -> tuple[int, int]:
         return 0, 0
 
 
-def profile_dataset(df: DataFrame, out_dir: str) -> DataFrame:
-    """Write every report under ``out_dir`` and return an index of them."""
+def _write_report(name: str, report, shared: DataFrame, path: str):
+    def action() -> tuple[str, str, int]:
+        written = Observation(f"report-{name}")
+        write_report_csv(report(shared).observe(written, F.count(F.lit(1)).alias("rows")), path)
+        return name, path, int(written.get.get("rows", 0))
+
+    return action
+
+
+def profile_dataset(df: DataFrame, out_dir: str, max_workers: int = DEFAULT_WORKERS) -> DataFrame:
+    """Write every report under ``out_dir`` and return an index of them.
+
+    Reports are independent, so up to ``max_workers`` are computed at once.
+    """
     spark = df.sparkSession
     shared = df
     parallelism, partitions = _parallelism(df)
@@ -51,18 +64,15 @@ def profile_dataset(df: DataFrame, out_dir: str) -> DataFrame:
         # report over it, on a few cores: spread it once before caching.
         shared = df.repartition(parallelism)
     shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
-    index = []
+    actions = {}
+    for name, report in PROFILE_REPORTS.items():
+        if name.startswith("lines_by_"):
+            column = "order_dow" if name.endswith("dow") else "order_hour_of_day"
+            if column not in shared.columns:
+                continue
+        actions[name] = _write_report(name, report, shared, f"{out_dir.rstrip('/')}/{name}")
     try:
-        for name, report in PROFILE_REPORTS.items():
-            if name.startswith("lines_by_"):
-                column = "order_dow" if name.endswith("dow") else "order_hour_of_day"
-                if column not in shared.columns:
-                    continue
-            written = Observation(f"report-{name}")
-            table = report(shared).observe(written, F.count(F.lit(1)).alias("rows"))
-            path = f"{out_dir.rstrip('/')}/{name}"
-            write_report_csv(table, path)
-            index.append((name, path, int(written.get.get("rows", 0))))
+        index = list(run_all(actions, max_workers).values())
     finally:
         shared.unpersist()
     return spark.createDataFrame(index, INDEX_SCHEMA)
