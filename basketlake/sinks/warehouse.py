@@ -34,6 +34,12 @@ def create_database(spark: SparkSession, database: str = DEFAULT_DATABASE, locat
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
+def _database_location(table_location: str, database: str) -> str:
+    """A database folder beside the table's own folder, under the caller's output root."""
+    parent = table_location.rstrip("/").rsplit("/", 1)[0]
+    return f"{parent}/{database}.db"
+
+
 def replace_fact_table(
     fact: DataFrame,
     location: str,
@@ -46,7 +52,7 @@ def replace_fact_table(
     An empty input leaves an existing, empty table with the fact schema.
     """
     spark = fact.sparkSession
-    create_database(spark, database)
+    create_database(spark, database, _database_location(location, database))
     n = _buckets(spark, buckets)
     name = f"`{database}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -74,7 +80,7 @@ def register_fact_table(
     buckets: int | None = None,
 ) -> DataFrame:
     """Register existing fact-table files in this session's catalog."""
-    create_database(spark, database)
+    create_database(spark, database, _database_location(location, database))
     n = _buckets(spark, buckets)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
     spark.sql(
