@@ -13,9 +13,20 @@ from pyspark.sql import functions as F
 from basketlake.schemas import BATCH_ID, LINE_FIELDS, ORDER_FIELDS, RAW_SCHEMA
 
 
-def extract_orders(batches: DataFrame) -> DataFrame:
-    """One row per order element with its batch id and number of products."""
-    orders = batches.select(BATCH_ID, F.inline("orders"))
+def _orders(batches: DataFrame, strict: bool):
+    if not strict:
+        return F.col("orders")
+    message = F.concat(F.lit("batch without orders: "), F.coalesce(F.col(BATCH_ID), F.lit("?")))
+    return F.coalesce(F.col("orders"), F.raise_error(message).cast(batches.schema["orders"].dataType))
+
+
+def extract_orders(batches: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per order element with its batch id and number of products.
+
+    A batch whose ``orders`` is NULL yields nothing (see
+    ``batches_without_orders`` for the report), or with ``strict`` fails the job.
+    """
+    orders = batches.select(BATCH_ID, F.inline(_orders(batches, strict)))
     n_products = F.when(F.col("products").isNotNull(), F.size("products")).cast("int")
     return orders.select(BATCH_ID, *ORDER_FIELDS, n_products.alias("n_products"))
 
@@ -25,9 +36,9 @@ def batches_without_orders(batches: DataFrame) -> DataFrame:
     return batches.filter(F.col("orders").isNull()).select(BATCH_ID, "fetched_at")
 
 
-def flatten_orders(batches: DataFrame) -> DataFrame:
+def flatten_orders(batches: DataFrame, strict: bool = False) -> DataFrame:
     """One raw line per product of each order, order fields repeated, values unchanged."""
-    orders = batches.select(BATCH_ID, F.inline("orders"))
+    orders = batches.select(BATCH_ID, F.inline(_orders(batches, strict)))
     lines = orders.select(BATCH_ID, *ORDER_FIELDS, F.inline("products"))
     types = {f.name: f.dataType for f in RAW_SCHEMA.fields}
     return lines.select(*[F.col(c).cast(types[c]).alias(c) for c in LINE_FIELDS], F.col(BATCH_ID))

@@ -197,3 +197,17 @@ def test_json_lines_landing(spark, sf001, scratch_dir):
         fh.write("\n".join(readable) + "\n")
     rows = landing.read_document_files(spark, scratch_dir, json_lines=True)
     assert rows.count() == len(readable) == rows.select("payload_id").distinct().count()
+
+
+def test_strict_modes_fail(spark, sf001):
+    from pyspark.errors import PySparkException
+
+    docs = spark.read.parquet(f"{sf001}/order_payloads.parquet")
+    with pytest.raises(PySparkException):
+        payloads.payload_scan(docs, strict=True).collect()
+    good = payloads.payload_scan(docs).filter("has_orders").select("payload_id")
+    assert payloads.payload_scan(docs.join(good, "payload_id"), strict=True).count() == good.count()
+    rows = spark.read.parquet(f"{sf001}/order_batches.parquet")
+    with pytest.raises(PySparkException):
+        batches.extract_orders(rows, strict=True).collect()
+    assert batches.extract_orders(rows.filter("orders IS NOT NULL"), strict=True).count() == batches.extract_orders(rows).count()
