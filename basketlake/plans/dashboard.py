@@ -1,8 +1,8 @@
 """Rebuild the warehouse, then recompute every dashboard dataset on it.
 
-The dashboard datasets read the freshly written fact table, which is
-bucketed by ``order_id``: per-order aggregations and the market-basket
-self-join find their input already partitioned by order.
+The dashboard datasets read the freshly written fact table; with the
+bucketed layout, per-order aggregations find their input already
+partitioned by order.
 """
 
 from __future__ import annotations

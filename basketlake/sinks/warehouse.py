@@ -1,15 +1,19 @@
 """The warehouse fact table and its external copy.
 
-The fact table is a Parquet table bucketed by ``order_id`` and sorted by
-``(order_id, product_id)`` inside each bucket, at an explicit location so
-its files outlive the session catalog.  Later jobs that group or self-join
-on ``order_id`` read it without a shuffle.
-
-Before the write, rows are rebalanced by ``order_id`` with as many hash
-partitions as buckets, so an ordinary bucket is written by one task as one
-file.  Rebalancing (unlike a plain repartition) lets adaptive execution
-split a skewed partition: an order holding a large share of all lines is
-written by several tasks, as several files of its bucket.
+The fact table is a Parquet table at an explicit location, so its files
+outlive the session catalog, stored ordered by ``(order_id, product_id)``.
+
+Default layout: rows are rebalanced by ``order_id`` (hash clustering, where
+adaptive execution splits a skewed partition, so an order holding a large
+share of all lines is written by several tasks) and each file is sorted by
+``(order_id, product_id)``.  Readers split the files as usual, so no single
+order or cluster of orders ever lands whole in one task, and file-level
+min/max statistics on ``order_id`` let filters on order ranges skip files.
+
+Bucketed layout (``buckets=n``): the same rebalanced rows written into ``n``
+buckets by ``order_id``, sorted within each bucket.  Jobs that group or
+join on ``order_id`` then read it without a shuffle, but a bucket is read by
+one task, so choose it only where no order, or bucket of orders, is large.
 """
 
 from __future__ import annotations
@@ -22,9 +26,7 @@ DEFAULT_DATABASE = "warehouse"
 DEFAULT_TABLE = "order_fact"
 
 
-def _buckets(spark: SparkSession, buckets: int | None) -> int:
-    if buckets:
-        return int(buckets)
+def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
@@ -50,28 +52,22 @@ def replace_fact_table(
     """Replace the fact table wholly with ``fact`` and return it as read back.
 
     An empty input leaves an existing, empty table with the fact schema.
+    ``buckets`` selects the bucketed layout (see the module notes).
     """
     spark = fact.sparkSession
     create_database(spark, database, _database_location(location, database))
-    n = _buckets(spark, buckets)
     name = f"`{database}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+    n = int(buckets) if buckets else _partitions(spark)
     balanced = fact.select(*FACT_COLUMNS).hint("rebalance", n, "order_id")
-    _write_bucketed(balanced, n, location, name)
+    if buckets:
+        writer = balanced.write.bucketBy(n, "order_id").sortBy("order_id", "product_id")
+    else:
+        writer = balanced.sortWithinPartitions("order_id", "product_id").write
+    writer.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     return spark.table(name)
 
 
-def _write_bucketed(df: DataFrame, n: int, location: str, name: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .bucketBy(n, "order_id")
-        .sortBy("order_id", "product_id")
-        .option("path", location)
-        .saveAsTable(name)
-    )
-
-
 def register_fact_table(
     spark: SparkSession,
     location: str,
@@ -79,14 +75,18 @@ def register_fact_table(
     database: str = DEFAULT_DATABASE,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Register existing fact-table files in this session's catalog."""
+    """Register existing fact-table files in this session's catalog.
+
+    Pass ``buckets`` when the files were written with the bucketed layout.
+    """
     create_database(spark, database, _database_location(location, database))
-    n = _buckets(spark, buckets)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
+    clustering = (
+        f"CLUSTERED BY (order_id) SORTED BY (order_id, product_id) INTO {int(buckets)} BUCKETS " if buckets else ""
+    )
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({cols}) USING parquet "
-        f"CLUSTERED BY (order_id) SORTED BY (order_id, product_id) INTO {n} BUCKETS "
-        f"LOCATION '{location}'"
+        f"{clustering}LOCATION '{location}'"
     )
     return spark.table(f"`{database}`.`{table}`")
 

@@ -6,6 +6,8 @@ import os
 import shutil
 
 
+from pyspark.sql import functions as F
+
 from basketlake.operators import quality
 from basketlake.plans.layout import LakeLayout
 from basketlake.plans.warehouse_refresh import refresh_warehouse
@@ -30,9 +32,25 @@ def test_fact_table_replaced_not_appended(spark, sf0001, scratch_dir):
     assert empty.count() == 0 and empty.columns == FACT_COLUMNS
     spark.sql("DROP TABLE warehouse.fact_rerun")
     warehouse.replace_fact_table(fact, where, table="fact_rerun")
+    spark.sql("DROP TABLE warehouse.fact_rerun")
     assert warehouse.register_fact_table(spark, where, table="fact_rerun").count() == first
 
 
+def test_fact_files_are_sorted_by_order_and_product(spark, sf001, scratch_dir):
+    from pyspark.sql import Window
+
+    fact = quality.conform_fact(quality.clean_rows(_raw(spark, sf001)))
+    table = warehouse.replace_fact_table(fact, f"{scratch_dir}/fact", table="fact_sorted")
+    rows = table.select("order_id", "product_id", F.input_file_name().alias("f"),
+                        F.monotonically_increasing_id().alias("pos"))
+    prev = Window.partitionBy("f").orderBy("pos")
+    out_of_order = rows.select(
+        "order_id", "product_id",
+        F.lag("order_id").over(prev).alias("po"), F.lag("product_id").over(prev).alias("pp"),
+    ).filter((F.col("po") > F.col("order_id")) | ((F.col("po") == F.col("order_id")) & (F.col("pp") > F.col("product_id"))))
+    assert out_of_order.count() == 0
+
+
 def test_fact_table_is_bucketed_for_order_joins(spark, sf0001, scratch_dir):
     fact = quality.conform_fact(quality.clean_rows(_raw(spark, sf0001)))
     table = warehouse.replace_fact_table(fact, f"{scratch_dir}/fact", table="fact_buckets", buckets=4)
