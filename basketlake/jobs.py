@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlake.operators import analytics, basket, profiling, quality, relanded
+from basketlake.operators import analytics, audit, basket, profiling, quality, relanded
 from basketlake.plans import dashboard, profile_run, warehouse_refresh
 from basketlake.plans.layout import LakeLayout
 from basketlake.schemas import BATCHES_SCHEMA, FACT_SCHEMA, PAYLOAD_ROW_SCHEMA, RAW_SCHEMA
@@ -233,6 +233,16 @@ def relanded_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relanded.relanded_batches(_raw(spark, tables_dir))
 
 
+def batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, clean and rejected lines and the rejected share per landed raw batch."""
+    return audit.batch_quality(_raw(spark, tables_dir))
+
+
+def late_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that landed a day or more after the stamp in their file name."""
+    return audit.late_documents(_payloads(spark, tables_dir))
+
+
 def lake_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed raw lines as one table with the fixed raw schema."""
     return lake.read_raw_table(spark, table_path(tables_dir, "order_lines"))

@@ -32,12 +32,13 @@ from basketlake.schemas import (
 VALID = "_line_valid"
 
 
-def cast_types(raw: DataFrame) -> DataFrame:
+def cast_types(raw: DataFrame, keep=()) -> DataFrame:
     """Cast the ten integer columns to int and the gap to float, safely.
 
     Values outside the int range become NULL (never a wrapped value), NaN
-    stays NaN, strings are unchanged.  Only the fifteen line columns are
-    kept, in table order; ``batch_id`` and any other column is dropped.
+    stays NaN, strings are unchanged.  The fifteen line columns are kept in
+    table order; ``batch_id`` and any other column is dropped unless named in
+    ``keep``, which are carried through unchanged after them.
     """
     types = {f.name: f.dataType for f in raw.schema.fields}
     cols = []
@@ -50,7 +51,7 @@ def cast_types(raw: DataFrame) -> DataFrame:
         else:
             c = c.cast("string")
         cols.append(c.alias(name))
-    return raw.select(*cols)
+    return raw.select(*cols, *[F.col(k) for k in keep])
 
 
 def flag_missing_gap(typed: DataFrame) -> DataFrame:
@@ -66,9 +67,9 @@ def sentinel_to_null(typed: DataFrame) -> DataFrame:
     return typed.withColumn("department", department_sentinel_to_null(F.col("department")))
 
 
-def prepare_lines(raw: DataFrame) -> DataFrame:
+def prepare_lines(raw: DataFrame, keep=()) -> DataFrame:
     """Cast, flag and null the sentinel: the columns every rule reads."""
-    return sentinel_to_null(flag_missing_gap(cast_types(raw)))
+    return sentinel_to_null(flag_missing_gap(cast_types(raw, keep)))
 
 
 def with_required_valid(prepared: DataFrame, columns=None) -> DataFrame:
@@ -86,9 +87,9 @@ def required_columns(keep_missing_department: bool = False) -> list[str]:
     return list(REQUIRED_COLUMNS)
 
 
-def validate(raw: DataFrame, keep_missing_department: bool = False) -> DataFrame:
+def validate(raw: DataFrame, keep_missing_department: bool = False, keep=()) -> DataFrame:
     """Prepared lines plus one never-NULL verdict column ``_line_valid``."""
-    prepared = prepare_lines(raw)
+    prepared = prepare_lines(raw, keep)
     verdict = required_valid(required_columns(keep_missing_department)) & range_valid()
     return prepared.withColumn(VALID, verdict)
 
@@ -146,17 +147,31 @@ def conform_fact(clean: DataFrame) -> DataFrame:
 # DuckDB statements over a view named ``order_lines`` stating the same
 # results, used by the tests.  ``trim(x, ' ')`` removes spaces only.
 
-_TYPED_SQL = """
+def typed_sql(keep=()) -> str:
+    """The typed lines (plus ``keep`` columns) as a DuckDB statement."""
+    extra = "".join(f", {k}" for k in keep)
+    return f"""
 SELECT TRY_CAST(order_id AS INTEGER) AS order_id, TRY_CAST(user_id AS INTEGER) AS user_id,
        TRY_CAST(order_number AS INTEGER) AS order_number, TRY_CAST(order_dow AS INTEGER) AS order_dow,
        TRY_CAST(order_hour_of_day AS INTEGER) AS order_hour_of_day,
        TRY_CAST(days_since_prior_order AS FLOAT) AS days_since_prior_order, eval_set,
        TRY_CAST(product_id AS INTEGER) AS product_id, product_name, TRY_CAST(aisle_id AS INTEGER) AS aisle_id,
        aisle, TRY_CAST(department_id AS INTEGER) AS department_id, department,
-       TRY_CAST(add_to_cart_order AS INTEGER) AS add_to_cart_order, TRY_CAST(reordered AS INTEGER) AS reordered
+       TRY_CAST(add_to_cart_order AS INTEGER) AS add_to_cart_order, TRY_CAST(reordered AS INTEGER) AS reordered{extra}
 FROM order_lines
 """
 
+
+def prepared_sql(keep=()) -> str:
+    """Typed, flagged lines with the department sentinel nulled, as a DuckDB statement."""
+    return f"""
+SELECT * REPLACE (CASE WHEN lower(trim(department, ' ')) = 'missing' THEN NULL ELSE department END AS department)
+FROM (SELECT *, days_since_prior_order IS NULL AS is_days_since_prior_order_missing FROM ({typed_sql(keep)}))
+"""
+
+
+_TYPED_SQL = typed_sql()
+
 CAST_TYPES_SQL = _TYPED_SQL
 
 FLAG_MISSING_GAP_SQL = f"""
@@ -168,10 +183,7 @@ SELECT * REPLACE (CASE WHEN lower(trim(department, ' ')) = 'missing' THEN NULL E
 FROM ({_TYPED_SQL})
 """
 
-_PREPARED_SQL = f"""
-SELECT * REPLACE (CASE WHEN lower(trim(department, ' ')) = 'missing' THEN NULL ELSE department END AS department)
-FROM ({FLAG_MISSING_GAP_SQL})
-"""
+_PREPARED_SQL = prepared_sql()
 
 _REQUIRED_SQL = " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_COLUMNS)
 _REQUIRED_KEEP_DEPARTMENT_SQL = " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_COLUMNS if c != "department")
@@ -187,6 +199,8 @@ CLEAN_ROWS_KEEP_MISSING_DEPARTMENT_SQL = (
     f"SELECT * FROM ({_PREPARED_SQL}) WHERE ({_REQUIRED_KEEP_DEPARTMENT_SQL}) AND ({_RANGE_SQL})"
 )
 REJECTED_ROWS_SQL = f"SELECT * FROM ({_PREPARED_SQL}) WHERE NOT (({_REQUIRED_SQL}) AND ({_RANGE_SQL}))"
+# The never-NULL verdict of one prepared line, as a DuckDB condition.
+VALID_LINE_SQL = f"(({_REQUIRED_SQL}) AND ({_RANGE_SQL}))"
 CONFORM_FACT_SQL = f"""
 SELECT * REPLACE (CAST(CASE WHEN is_days_since_prior_order_missing THEN 1 ELSE 0 END AS TINYINT)
                   AS is_days_since_prior_order_missing)
