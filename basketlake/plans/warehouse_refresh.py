@@ -3,9 +3,9 @@
 One run, all from raw history (earlier outputs are replaced, not appended):
 
 1. validate every raw line and write both zones in one pass, counting
-   raw, clean and rejected rows with ``observe`` during that write;
-2. read the clean zone back (the written files cut the lineage), conform it
-   and replace the bucketed fact table, counting loaded rows the same way.
+   raw, clean and rejected rows with ``observe`` in that write stage;
+2. read the clean zone back (the written files cut the lineage), conform it,
+   replace the fact table and count the loaded rows from its files.
 
 Stage counts must reconcile: raw = clean + rejected and loaded = clean.
 """
@@ -83,10 +83,11 @@ def refresh_warehouse(
         seen = {"clean_rows": clean.count(), "rejected_rows": rejected.count()}
         seen["raw_rows"] = seen["clean_rows"] + seen["rejected_rows"]
 
-    loaded = Observation("load")
-    fact = conform_fact(clean).observe(loaded, F.count(F.lit(1)).alias("loaded_rows"))
-    table_df = replace_fact_table(fact, layout.fact, table=table, database=database, buckets=buckets)
-    load_seen = _observed(loaded) or {"loaded_rows": table_df.count()}
+    table_df = replace_fact_table(conform_fact(clean), layout.fact, table=table, database=database, buckets=buckets)
+    # Counted from the written files (Parquet footers only).  An observation
+    # below the write's shuffle could count a re-run map stage twice after an
+    # executor loss; the zone counts above are taken in the write stage itself.
+    load_seen = {"loaded_rows": table_df.count()}
     result = RefreshResult(
         fact=table_df,
         clean=clean,
