@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlake.functions.stats import safe_ratio
+from basketlake.operators.quantiles import exact_quantiles, quantile_row
 
 # Columns the numeric reports describe, when present.
 KEY_NUMERIC_COLUMNS = ["order_number", "days_since_prior_order", "add_to_cart_order"]
@@ -148,21 +149,6 @@ def profile_distinct(df: DataFrame) -> DataFrame:
 # Numeric summaries and quantiles.
 
 
-def _disc(col_name: str, probs: list[float]) -> Column:
-    return F.expr(
-        "percentile_disc(array({})) WITHIN GROUP (ORDER BY `{}`)".format(
-            ", ".join(repr(float(p)) for p in probs), col_name
-        )
-    )
-
-
-def _quantile_array(name: str, probs: list[float], exact: bool) -> Column:
-    x = F.col(f"`{name}`").cast("double")
-    if exact:
-        return _disc(name, probs)
-    return F.percentile_approx(x, probs, SKETCH_ACCURACY)
-
-
 def profile_numeric_summary(df: DataFrame, columns: list[str] | None = None, exact: bool = False) -> DataFrame:
     """Count, mean, sample stddev, min, quartiles and max per key numeric column.
 
@@ -173,25 +159,34 @@ def profile_numeric_summary(df: DataFrame, columns: list[str] | None = None, exa
     names = _present(df, KEY_NUMERIC_COLUMNS if columns is None else columns)
     if not names:
         return df.sparkSession.createDataFrame([], _SUMMARY_SCHEMA)
+    quartiles = ["p25", "p50", "p75"]
     aggs = []
     for c in names:
         x = F.col(f"`{c}`").cast("double")
-        q = _quantile_array(c, [0.25, 0.5, 0.75], exact)
         aggs += [
             F.count(x).alias(f"{c}__count"),
             F.avg(x).alias(f"{c}__mean"),
             F.stddev_samp(x).alias(f"{c}__stddev"),
             F.min(x).alias(f"{c}__min"),
-            q.alias(f"{c}__q"),
             F.max(x).alias(f"{c}__max"),
         ]
+        if not exact:
+            aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias(f"{c}__q"))
     row = df.agg(*aggs)
-    for c in names:
-        for i, p in enumerate(["p25", "p50", "p75"]):
-            row = row.withColumn(f"{c}__{p}", F.col(f"`{c}__q`")[i])
-    fields = [("count", "bigint"), ("mean", "double"), ("stddev", "double"), ("min", "double"),
-              ("p25", "double"), ("p50", "double"), ("p75", "double"), ("max", "double")]
-    return _stack(row, names, fields)
+    if not exact:
+        for c in names:
+            for i, p in enumerate(quartiles):
+                row = row.withColumn(f"{c}__{p}", F.col(f"`{c}__q`")[i])
+    fields = [("count", "bigint"), ("mean", "double"), ("stddev", "double"), ("min", "double")]
+    fields += [] if exact else [(p, "double") for p in quartiles]
+    fields += [("max", "double")]
+    summary = _stack(row, names, fields)
+    if exact:
+        cells = _numeric_cells(df, names, keep_nan=True)
+        q = quantile_row(exact_quantiles(cells, [0.25, 0.5, 0.75], "discrete"), [0.25, 0.5, 0.75], quartiles)
+        # One row per column: a size-bounded broadcast.
+        summary = summary.join(F.broadcast(q), "column", "left")
+    return summary.select("column", "count", "mean", "stddev", "min", *quartiles, "max")
 
 
 _SUMMARY_SCHEMA = (
@@ -204,13 +199,23 @@ def profile_quantiles(df: DataFrame, columns: list[str] | None = None, exact: bo
     """Quantiles 0, .25, .5, .75, .95, .99 and 1 of the key numeric columns.
 
     By default a sketch at 1 % rank error (one aggregate for all columns);
-    ``exact=True`` gives the value at position max(1, ceil(q n)).
+    ``exact=True`` gives the value at position max(1, ceil(q n)), computed
+    without gathering a column in one task (see ``operators.quantiles``).
     """
     names = _present(df, KEY_NUMERIC_COLUMNS if columns is None else columns)
+    schema = "column string, " + ", ".join(f"{q} double" for q in QUANTILE_NAMES)
     if not names:
-        schema = "column string, " + ", ".join(f"{q} double" for q in QUANTILE_NAMES)
         return df.sparkSession.createDataFrame([], schema)
-    row = df.agg(*[_quantile_array(c, QUANTILE_PROBS, exact).alias(f"{c}__q") for c in names])
+    if exact:
+        cells = _numeric_cells(df, names, keep_nan=True)
+        row = quantile_row(exact_quantiles(cells, QUANTILE_PROBS, "discrete"), QUANTILE_PROBS, QUANTILE_NAMES)
+        listed = df.sparkSession.createDataFrame([(n,) for n in names], "column string")
+        # One row per column: a size-bounded broadcast; columns without values stay NULL.
+        return listed.join(F.broadcast(row), "column", "left").select("column", *QUANTILE_NAMES)
+    row = df.agg(*[
+        F.percentile_approx(F.col(f"`{c}`").cast("double"), QUANTILE_PROBS, SKETCH_ACCURACY).alias(f"{c}__q")
+        for c in names
+    ])
     for c in names:
         for i, q in enumerate(QUANTILE_NAMES):
             row = row.withColumn(f"{c}__{q}", F.col(f"`{c}__q`")[i])
@@ -272,13 +277,13 @@ def low_cardinality_top_values(df: DataFrame, top_n: int = TOP_N, max_distinct:
 # Distribution charts as tables.
 
 
-def _numeric_cells(df: DataFrame, names: list[str]) -> DataFrame:
-    """``(column, x)`` for every value that is neither NULL nor NaN."""
+def _numeric_cells(df: DataFrame, names: list[str], keep_nan: bool = False) -> DataFrame:
+    """``(column, x)`` for every non-NULL value (and not NaN unless ``keep_nan``)."""
     cells = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("double").alias("x")) for c in names
     ]))
-    out = df.select(cells.alias("cell")).select("cell.column", "cell.x")
-    return out.filter(F.col("x").isNotNull() & ~F.isnan("x"))
+    out = df.select(cells.alias("cell")).select("cell.column", "cell.x").filter(F.col("x").isNotNull())
+    return out if keep_nan else out.filter(~F.isnan("x"))
 
 
 def histogram(df: DataFrame, columns: list[str] | None = None, bins: int = HISTOGRAM_BINS,
@@ -336,25 +341,20 @@ def boxplot_stats(df: DataFrame, columns: list[str] | None = None, sample_limit:
 
     Whiskers reach the most extreme values within 1.5 IQR of the box and
     never end inside it; values beyond them are outliers.  Exact quartiles
-    keep one counter per distinct value of a column, which suits small
-    integer domains such as positions and day gaps; for columns with very
-    many distinct values pass ``exact=False`` to use the 1 % rank-error
-    sketch (quartiles are then data values, not interpolated).  Columns
+    are computed without gathering a column in one task (see
+    ``operators.quantiles``); ``exact=False`` uses the 1 % rank-error sketch
+    instead (quartiles are then data values, not interpolated).  Columns
     without values are skipped.
     """
     names = _present(df, KEY_NUMERIC_COLUMNS if columns is None else columns)
     cells = _sampled_cells(df, names, sample_limit)
+    probs, labels = [0.25, 0.5, 0.75], ["q1", "median", "q3"]
     if exact:
-        q = F.percentile("x", [0.25, 0.5, 0.75])
+        box = quantile_row(exact_quantiles(cells, probs, "linear"), probs, labels)
     else:
-        q = F.percentile_approx("x", [0.25, 0.5, 0.75], SKETCH_ACCURACY)
-    quartiles = cells.groupBy("column").agg(q.alias("q"))
-    box = quartiles.select(
-        "column",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+        q = cells.groupBy("column").agg(F.percentile_approx("x", probs, SKETCH_ACCURACY).alias("q"))
+        box = q.select("column", *[F.col("q")[i].alias(n) for i, n in enumerate(labels)])
+    box = box.withColumn("iqr", F.col("q3") - F.col("q1"))
     box = box.withColumn("fence_low", F.col("q1") - 1.5 * F.col("iqr")).withColumn(
         "fence_high", F.col("q3") + 1.5 * F.col("iqr")
     )

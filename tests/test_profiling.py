@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basketlake.operators import profiling
+from basketlake.operators.quantiles import exact_quantiles
 
 QS = dict(zip(profiling.QUANTILE_NAMES, profiling.QUANTILE_PROBS))
 
@@ -122,3 +125,28 @@ def test_select_by_type(spark):
     rows = profiling.profile_schema(df).collect()
     assert [(r.column, r.spark_type) for r in rows] == [("a", "LongType()"), ("b", "DoubleType()"),
                                                         ("c", "StringType()"), ("d", "BooleanType()")]
+
+
+_values = st.lists(st.one_of(st.integers(-5, 30).map(float), st.floats(-1e6, 1e6, allow_nan=False),
+                             st.just(float("nan"))), min_size=1, max_size=60)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_values, min_size=1, max_size=3))
+def test_exact_quantiles_equal_builtin_aggregates(spark, groups):
+    rows = [(f"c{i}", v) for i, vals in enumerate(groups) for v in vals]
+    cells = spark.createDataFrame(rows, "column string, x double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    for method, agg in (("linear", F.percentile("x", probs)),
+                        ("discrete", F.expr("percentile_disc(array(0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0)) "
+                                            "WITHIN GROUP (ORDER BY x)"))):
+        if method == "linear":
+            data = cells.filter(~F.isnan("x"))
+        else:
+            data = cells
+        ref = {r.column: r.p for r in data.groupBy("column").agg(agg.alias("p")).collect()}
+        got = {(r.column, r.q): r.value for r in exact_quantiles(data, probs, method).collect()}
+        for c, values in ref.items():
+            for p, want in zip(probs, values):
+                have = got[(c, p)]
+                assert (math.isnan(want) and math.isnan(have)) or have == pytest.approx(want, rel=1e-12, abs=1e-9)
