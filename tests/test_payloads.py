@@ -33,6 +33,7 @@ def test_document_cases(spark):
         json.dumps({"status": "ok", "data": []}),  # no orders key
         json.dumps({"orders": None}),  # null orders
         json.dumps({"orders": [two]})[:-7],  # truncated text, made up for the test
+        json.dumps({"orders": []}) + " trailing",  # text after a complete object
         json.dumps({"orders": [dict(ORDER, user_id="abc", order_number=12.9, order_dow="4",
                                     products=[{"product_id": "5"}])]}),  # text and fractions
     ]
@@ -40,17 +41,17 @@ def test_document_cases(spark):
     scan = {r.payload_id: (r.readable, r.has_orders, r.order_count) for r in payloads.payload_scan(docs).collect()}
     assert scan == {1: (True, True, 1), 2: (True, True, 1), 3: (True, True, 1), 4: (True, True, 1),
                     5: (True, True, 0), 6: (True, False, None), 7: (True, False, None), 8: (False, False, None),
-                    9: (True, True, 1)}
+                    9: (False, False, None), 10: (True, True, 1)}
     lines = payloads.parse_payload_lines(docs).collect()
-    assert sorted((r.payload_id, r.product_id) for r in lines) == [(1, 1), (1, 2), (9, 5)]
+    assert sorted((r.payload_id, r.product_id) for r in lines) == [(1, 1), (1, 2), (10, 5)]
     by_id = {(r.payload_id, r.product_id): r for r in lines}
     assert by_id[(1, 2)].product_name == "Kiwi, süß" and by_id[(1, 2)].order_id == 10
-    odd = by_id[(9, 5)]
+    odd = by_id[(10, 5)]
     assert (odd.user_id, odd.order_number, odd.order_dow, odd.product_name) == (None, 12, 4, None)
     failures = {r.payload_id: r.reason for r in payloads.payload_failures(docs).collect()}
-    assert failures == {6: "no orders array", 7: "no orders array", 8: "unreadable"}
+    assert failures == {6: "no orders array", 7: "no orders array", 8: "unreadable", 9: "unreadable"}
     counts = payloads.ingest_counts(docs).first()
-    assert tuple(counts) == (9, 6, 5, 3, 3)
+    assert tuple(counts) == (10, 6, 5, 3, 4)
 
 
 def _strict_loads(text):
