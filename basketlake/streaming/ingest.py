@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlake.operators.quality import validate
@@ -54,12 +55,19 @@ def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, partition_by: li
 
 
 def _finish(*queries: StreamingQuery) -> list[int]:
-    """Wait for every query; raise the first failure; rows each one read."""
-    for query in queries:
-        query.awaitTermination()
+    """Wait for every query to stop, then raise the first failure.
+
+    Returns the input rows each query reported in its recent progress (for
+    logging; a long backlog may outgrow the progress history).
+    """
+    failures = []
     for query in queries:
-        if query.exception() is not None:
-            raise query.exception()
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as err:
+            failures.append(err)
+    if failures:
+        raise failures[0]
     return [sum(int(p.get("numInputRows", 0)) for p in q.recentProgress) for q in queries]
 
 
