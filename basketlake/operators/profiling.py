@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlake.functions.stats import safe_ratio
-from basketlake.operators.quantiles import exact_quantiles, quantile_row
+from basketlake.operators.quantiles import quantile_columns
 
 # Columns the numeric reports describe, when present.
 KEY_NUMERIC_COLUMNS = ["order_number", "days_since_prior_order", "add_to_cart_order"]
@@ -183,7 +183,7 @@ def profile_numeric_summary(df: DataFrame, columns: list[str] | None = None, exa
     summary = _stack(row, names, fields)
     if exact:
         cells = _numeric_cells(df, names, keep_nan=True)
-        q = quantile_row(exact_quantiles(cells, [0.25, 0.5, 0.75], "discrete"), [0.25, 0.5, 0.75], quartiles)
+        q = quantile_columns(cells, [0.25, 0.5, 0.75], quartiles, "discrete")
         # One row per column: a size-bounded broadcast.
         summary = summary.join(F.broadcast(q), "column", "left")
     return summary.select("column", "count", "mean", "stddev", "min", *quartiles, "max")
@@ -208,7 +208,7 @@ def profile_quantiles(df: DataFrame, columns: list[str] | None = None, exact: bo
         return df.sparkSession.createDataFrame([], schema)
     if exact:
         cells = _numeric_cells(df, names, keep_nan=True)
-        row = quantile_row(exact_quantiles(cells, QUANTILE_PROBS, "discrete"), QUANTILE_PROBS, QUANTILE_NAMES)
+        row = quantile_columns(cells, QUANTILE_PROBS, QUANTILE_NAMES, "discrete")
         listed = df.sparkSession.createDataFrame([(n,) for n in names], "column string")
         # One row per column: a size-bounded broadcast; columns without values stay NULL.
         return listed.join(F.broadcast(row), "column", "left").select("column", *QUANTILE_NAMES)
@@ -350,7 +350,7 @@ def boxplot_stats(df: DataFrame, columns: list[str] | None = None, sample_limit:
     cells = _sampled_cells(df, names, sample_limit)
     probs, labels = [0.25, 0.5, 0.75], ["q1", "median", "q3"]
     if exact:
-        box = quantile_row(exact_quantiles(cells, probs, "linear"), probs, labels)
+        box = quantile_columns(cells, probs, labels, "linear")
     else:
         q = cells.groupBy("column").agg(F.percentile_approx("x", probs, SKETCH_ACCURACY).alias("q"))
         box = q.select("column", *[F.col("q")[i].alias(n) for i, n in enumerate(labels)])

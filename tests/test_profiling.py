@@ -145,8 +145,23 @@ def test_exact_quantiles_equal_builtin_aggregates(spark, groups):
         else:
             data = cells
         ref = {r.column: r.p for r in data.groupBy("column").agg(agg.alias("p")).collect()}
-        got = {(r.column, r.q): r.value for r in exact_quantiles(data, probs, method).collect()}
-        for c, values in ref.items():
-            for p, want in zip(probs, values):
-                have = got[(c, p)]
-                assert (math.isnan(want) and math.isnan(have)) or have == pytest.approx(want, rel=1e-12, abs=1e-9)
+        for budget in (0, 10**6):  # 0 forces the range-partitioned plan
+            got = {(r.column, r.q): r.value for r in exact_quantiles(data, probs, method, max_counters=budget).collect()}
+            for c, values in ref.items():
+                for p, want in zip(probs, values):
+                    have = got[(c, p)]
+                    assert (math.isnan(want) and math.isnan(have)) or have == pytest.approx(want, rel=1e-12, abs=1e-9)
+
+
+def test_quantile_columns_agree_across_strategies(spark, odd):
+    from basketlake.operators.quantiles import quantile_columns
+
+    raw = spark.read.parquet(f"{odd}/order_lines.parquet")
+    cells = profiling._numeric_cells(raw, profiling.KEY_NUMERIC_COLUMNS, keep_nan=True)
+    names = ["a", "b", "c", "d"]
+    probs = [0.0, 0.3, 0.5, 1.0]
+    for method in ("linear", "discrete"):
+        small = sorted(tuple(r) for r in quantile_columns(cells, probs, names, method).collect())
+        large = sorted(tuple(r) for r in quantile_columns(cells, probs, names, method, max_counters=0).collect())
+        assert [tuple("NaN" if v != v else v for v in r) for r in small] == [
+            tuple("NaN" if v != v else v for v in r) for r in large]
