@@ -22,6 +22,7 @@ from basketlake.llm.common import staged
 
 BLOCK_VECTORS = 4096
 QUERY_BLOCK_VECTORS = 8192
+BLOCKS_PER_GROUP = 4
 SLICES = 2
 _BLOCK_BITS = 13
 _NONE = np.iinfo(np.int64).min
@@ -161,13 +162,17 @@ def nearest(vectors: DataFrame, k: int = 20, every: int = 20, scale: float = 64.
     blocks = staged(_blocks(vectors, scale), "vector_blocks")
     queries = staged(_query_blocks(blocks, every), "query_blocks")
     query_blocks = queries.agg(F.max("query_block")).first()[0]
-    merge_width = max(1, int(blocks.count() ** 0.5))
+    candidate_blocks = blocks.count()
+    merge_width = max(1, int(candidate_blocks**0.5))
+    groups = max(1, candidate_blocks // BLOCKS_PER_GROUP)
 
     def pairs(query_side: DataFrame) -> DataFrame:
-        numbers = F.sequence(F.lit(0), F.lit(query_blocks or 0))
-        candidates = blocks.withColumn("candidate_block", F.explode(numbers))
-        same = (F.col("size") == F.col("query_size")) & (F.col("candidate_block") == F.col("query_block"))
-        return candidates.join(query_side, same)
+        # Each query block goes to every group of candidate blocks, so one task never gets all candidates.
+        candidates = blocks.withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)))
+        candidates = candidates.withColumn("for_queries", F.explode(F.sequence(F.lit(0), F.lit(query_blocks or 0))))
+        query_side = query_side.withColumn("for_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        same = (F.col("size") == F.col("query_size")) & (F.col("for_queries") == F.col("query_block"))
+        return candidates.join(query_side, same & (F.col("group") == F.col("for_group")))
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
