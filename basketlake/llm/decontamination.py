@@ -85,13 +85,23 @@ def _in_steps(passages: Passages, texts: pd.Series) -> Iterator[tuple[int, np.nd
             parts, size, first = [], 0, i + 1
 
 
+def _sum_runs(table: np.ndarray, terms: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the terms' vectors over short runs that start at ``first``, one place of all runs at a time."""
+    lengths = np.diff(np.r_[first, len(terms)])
+    out = table[terms[first]]
+    for k in range(1, int(lengths.max(initial=0))):
+        longer = np.flatnonzero(lengths > k)
+        out[longer] += table[terms[first[longer] + k]]
+    return out
+
+
 def _latent(table: np.ndarray, rows: np.ndarray, used: np.ndarray) -> np.ndarray:
     """Sum of the vectors of the used terms in each row of words."""
     out = np.zeros((len(rows), table.shape[1]), np.float32)
     row, place = np.nonzero(used[rows])
     if len(row):
         filled, first = np.unique(row, return_index=True)
-        out[filled] = np.add.reduceat(table[rows[row, place]], first, axis=0)
+        out[filled] = _sum_runs(table, rows[row, place], first)
     return out
 
 
@@ -144,7 +154,7 @@ def fit_latent_space(documents: DataFrame, passages: Passages) -> Passages:
                 term = rows[row, place]
                 first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
                 norm = np.add.reduceat(weight[term] ** 2, first)
-                latent = np.add.reduceat(random[term], first, axis=0) / np.maximum(norm, 1e-6)[:, None]
+                latent = _sum_runs(random, term, first) / np.maximum(norm, 1e-6)[:, None]
                 run = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(row)]))
                 order = np.argsort(term, kind="stable")
                 terms, first = np.unique(term[order], return_index=True)
