@@ -24,8 +24,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 24 bands of 4: a pair at the threshold shares none with a chance of 3 in a million.
 BANDS, BAND_ROWS = 24, 4
+#: Estimated similarity below which a pair is not compared in full: over five standard errors under the threshold.
+SCREEN = 0.57
 #: A band's texts first meet in this many parts, so that none is too large for a task.
 PARTS = 64
+#: Different orders in which buckets choose their first text.
+ORDERS = 4
 
 
 def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,8 +60,9 @@ def _bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return number[at], shingle[at], np.diff(np.r_[at, len(number)])
 
 
-def _band_keys(texts: pd.Series) -> pd.Series:
-    out = []
+def _sign(texts: pd.Series) -> pd.DataFrame:
+    """Band keys of each text, and one byte of every number of its signature to estimate similarities."""
+    bands, sketches = [], []
     for i in range(0, len(texts), 500):
         part = texts.iloc[i : i + 500].tolist()
         number, shingle, count = _bags(part)
@@ -66,17 +71,29 @@ def _band_keys(texts: pd.Series) -> pd.Series:
         for k in range(BAND_ROWS):
             key = mix(key ^ signature[:, :, k])
         filled = np.isin(np.arange(len(part)), number)
-        out += [row if any_words else [] for row, any_words in zip(key.view(np.int64), filled)]
-    return pd.Series(out, dtype=object)
+        bands += [row if any_words else [] for row, any_words in zip(key.view(np.int64), filled)]
+        sketches += [row.tobytes() for row in signature.reshape(len(part), -1).astype(np.uint8)]
+    return pd.DataFrame({"bands": bands, "sketch": sketches})
+
+
+def _estimate(first: pd.Series, second: pd.Series) -> pd.Series:
+    """Similarity of two texts as their sketches show it; one byte in 256 agrees by chance."""
+    if not len(first):
+        return pd.Series([], dtype=float)
+    a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (first, second))
+    return pd.Series(((a == b).mean(axis=1) - 1 / 256) / (255 / 256))
 
 
 def _shingle_sets(texts: pd.Series) -> pd.Series:
-    """Sorted hashes of a text's shingles, the second occurrence of one counting as another, and so on."""
+    """Sorted hashes of a text's shingles, the second occurrence of one counting as another, and so on.
+
+    With 32 bits, two texts of a thousand words share a shingle by chance once in four thousand pairs.
+    """
     out = []
     for text in texts:
         _, shingle, count = _bags([text])
         again = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        out.append(np.sort(mix(np.repeat(shingle, count) + again.astype(np.uint64))).tobytes())
+        out.append(np.unique(mix(np.repeat(shingle, count) + again.astype(np.uint64)).astype(np.uint32)).tobytes())
     return pd.Series(out, dtype=object)
 
 
@@ -84,7 +101,7 @@ def _overlap(first: pd.Series, second: pd.Series) -> pd.Series:
     """Weighted Jaccard similarity of two shingle sets."""
     out = []
     for a, b in zip(first, second):
-        a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+        a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
         both = len(np.intersect1d(a, b, assume_unique=True))
         out.append(both / max(len(a) + len(b) - both, 1))
     return pd.Series(out, dtype=float)
@@ -95,14 +112,25 @@ def candidate_pairs(buckets: DataFrame) -> DataFrame:
 
     A bucket's texts are dealt over parts; each links to the first of its part,
     and those to the first of the bucket.  Pairs grow with the rows, not with
-    the square of a bucket.
+    the square of a bucket.  Buckets differ in which text comes first, so a text
+    unlike one of them still meets others of its class.
     """
-    part = buckets.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(PARTS)))
-    part = part.withColumn("first", F.min("text").over(Window.partitionBy("bucket", "part")))
-    heads = part.where(F.col("text") == F.col("first")).select("bucket", "text")
-    heads = heads.withColumn("first", F.min("text").over(Window.partitionBy("bucket")))
-    pairs = part.select("first", "text").union(heads.select("first", "text")).where("first <> text")
-    return pairs.select(F.col("first").alias("a"), F.col("text").alias("b")).distinct()
+    order = F.struct(F.xxhash64("text", F.pmod("bucket", F.lit(ORDERS))).alias("place"), "text")
+    part = buckets.select("bucket", order.alias("own"), F.pmod(F.xxhash64("text"), F.lit(PARTS)).alias("part"))
+    part = part.withColumn("first", F.min("own").over(Window.partitionBy("bucket", "part")))
+    heads = part.where(F.col("own") == F.col("first")).select("bucket", "own")
+    heads = heads.withColumn("first", F.min("own").over(Window.partitionBy("bucket")))
+    pairs = part.select("first", "own").union(heads.select("first", "own")).where("first <> own")
+    a, b = F.col("first.text"), F.col("own.text")
+    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def screened_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs whose signatures do not rule out the similarity, from sketches ``key, sketch``."""
+    first = sketches.select(F.col("key").alias("a"), F.col("sketch").alias("first"))
+    second = sketches.select(F.col("key").alias("b"), F.col("sketch").alias("second"))
+    estimate = F.pandas_udf(_estimate, "double")("first", "second")
+    return pairs.join(first, "a").join(second, "b").where(estimate >= SCREEN).select("a", "b")
 
 
 def similar_pairs(documents: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -119,18 +147,20 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _classes(documents: DataFrame, keyed: DataFrame) -> DataFrame:
-    """``key, root, links`` for each text linked to another, from rows ``key, bands``."""
-    different = keyed.where(F.size("bands") > 0).groupBy("key").agg(F.first("bands").alias("bands"))
+    """``key, root, links`` for each text linked to another, from rows ``key, bands, sketch``."""
+    different = keyed.where(F.size("bands") > 0).dropDuplicates(["key"])
     buckets = different.select(F.explode("bands").alias("bucket"), F.col("key").alias("text"))
-    pairs = staged(candidate_pairs(buckets), "pairs")
+    pairs = staged(candidate_pairs(buckets), "candidates")
+    pairs = staged(screened_pairs(pairs, different.select("key", "sketch")), "pairs")
     links = staged(similar_pairs(documents, pairs), "links")
     ends = links.select(F.explode(F.array("a", "b")).alias("vertex")).groupBy("vertex").agg(F.count("*").alias("links"))
     return connected_components(links).join(ends, "vertex").withColumnRenamed("vertex", "key")
 
 
 def _keyed(documents: DataFrame, *columns: str) -> DataFrame:
-    bands = F.pandas_udf(_band_keys, "array<long>")("text")
-    return staged(documents.select(*columns, text_key(F.col("text")).alias("key"), bands.alias("bands")), "bands")
+    signed = F.pandas_udf(_sign, "bands array<long>, sketch binary")("text")
+    keyed = documents.select(*columns, text_key(F.col("text")).alias("key"), signed.alias("signed"))
+    return staged(keyed.select(*columns, "key", "signed.*"), "signatures")
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
