@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def numeric_text(c: Column) -> Column:
+    """Text that is a plain decimal number, else NULL: casts also take ``"14d"`` and ``"Infinity"``."""
+    return F.when(c.rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"), c)
+
+
 def _is_text(dtype: T.DataType | None) -> bool:
     return dtype is None or isinstance(dtype, T.StringType)
 

@@ -272,67 +272,72 @@ def incremental_clean_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Profiling of the raw lines.
 
 
+def _as_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw lines with the schema of their files, so that reports show a changed column."""
+    return read_table(spark, tables_dir, "order_lines")
+
+
 def profile_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_schema(_raw(spark, tables_dir))
+    return profiling.profile_schema(_as_stored(spark, tables_dir))
 
 
 def select_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.select_by_type(_raw(spark, tables_dir), "numeric")
+    return profiling.select_by_type(_as_stored(spark, tables_dir), "numeric")
 
 
 def profile_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_nulls(_raw(spark, tables_dir))
+    return profiling.profile_nulls(_as_stored(spark, tables_dir))
 
 
 def profile_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_distinct(_raw(spark, tables_dir))
+    return profiling.profile_distinct(_as_stored(spark, tables_dir))
 
 
 def profile_numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_numeric_summary(_raw(spark, tables_dir))
+    return profiling.profile_numeric_summary(_as_stored(spark, tables_dir))
 
 
 def profile_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_quantiles(_raw(spark, tables_dir))
+    return profiling.profile_quantiles(_as_stored(spark, tables_dir))
 
 
 def profile_quantiles_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_quantiles_exact(_raw(spark, tables_dir))
+    return profiling.profile_quantiles_exact(_as_stored(spark, tables_dir))
 
 
 def profile_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_top_categories(_raw(spark, tables_dir))
+    return profiling.profile_top_categories(_as_stored(spark, tables_dir))
 
 
 def null_rate_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.null_rate_series(_raw(spark, tables_dir))
+    return profiling.null_rate_series(_as_stored(spark, tables_dir))
 
 
 def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.histogram(_raw(spark, tables_dir))
+    return profiling.histogram(_as_stored(spark, tables_dir))
 
 
 def histogram_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.histogram_sampled(_raw(spark, tables_dir))
+    return profiling.histogram_sampled(_as_stored(spark, tables_dir))
 
 
 def boxplot_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.boxplot_stats(_raw(spark, tables_dir))
+    return profiling.boxplot_stats(_as_stored(spark, tables_dir))
 
 
 def low_cardinality_top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.low_cardinality_top_values(_raw(spark, tables_dir))
+    return profiling.low_cardinality_top_values(_as_stored(spark, tables_dir))
 
 
 def lines_by_dow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.lines_by_dow(_raw(spark, tables_dir))
+    return profiling.lines_by_dow(_as_stored(spark, tables_dir))
 
 
 def lines_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.lines_by_hour(_raw(spark, tables_dir))
+    return profiling.lines_by_hour(_as_stored(spark, tables_dir))
 
 
 def profile_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every profiling report of the raw lines as CSV; return an index of them."""
     out = f"{new_run_dir(spark, 'profile_dataset')}/reports"
-    return profile_run.profile_dataset(_raw(spark, tables_dir), out)
+    return profile_run.profile_dataset(_as_stored(spark, tables_dir), out)

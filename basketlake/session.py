@@ -55,6 +55,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = _context_checkpoint_dir(spark)
     if current:
         return current
+    master = spark.conf.get("spark.master", "local")
+    if master.startswith("local-cluster") or not master.startswith("local"):
+        raise RuntimeError(f"set {LAKE_ROOT_CONF} or {CHECKPOINT_CONF} to a folder that every executor can reach")
     configured = tempfile.mkdtemp(prefix="basketlake-checkpoints-")
     spark.conf.set(CHECKPOINT_CONF, configured)
     try:

@@ -13,10 +13,14 @@ from pyspark.sql import types as T
 _CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Only a field without quotes is NULL; reading would otherwise take empty text for NULL too.
+_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0001"}
+
 
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Write one CSV file (in folder ``path``), replacing any earlier one."""
@@ -26,4 +30,4 @@ def write_report_csv(report: DataFrame, path: str) -> None:
 def read_report_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a report back with every value as text."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)

@@ -3,14 +3,11 @@
 The fact table is a Parquet table at an explicit location, so its files
 outlive the session catalog, stored ordered by ``(order_id, product_id)``.
 
-Default layout: rows are rebalanced by ``order_id`` (hash clustering, where
-adaptive execution splits a skewed partition, so an order holding a large
-share of all lines is written by several tasks) and each file is sorted by
-``(order_id, product_id)``.  Readers split the files as usual, so no single
-order or cluster of orders ever lands whole in one task, and file-level
-min/max statistics on ``order_id`` let filters on order ranges skip files.
-
-Bucketed layout (``buckets=n``): the same rebalanced rows written into ``n``
+Default layout: files hold ranges of ``(order_id, product_id)`` that do not
+overlap, each sorted, so an order with a large share of all lines is written and
+read by several tasks, and file statistics let filters on orders skip files.
+
+Bucketed layout (``buckets=n``): rows rebalanced by ``order_id`` and written into ``n``
 buckets by ``order_id``, sorted within each bucket.  Jobs that group or
 join on ``order_id`` then read it without a shuffle, but a bucket is read by
 one task, so choose it only where no order, or bucket of orders, is large.
@@ -18,6 +15,8 @@ one task, so choose it only where no order, or bucket of orders, is large.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.schemas import FACT_COLUMNS, FACT_SCHEMA
@@ -51,20 +50,27 @@ def replace_fact_table(
 ) -> DataFrame:
     """Replace the fact table wholly with ``fact`` and return it as read back.
 
+    Each load writes a new folder under ``location`` and the table is switched
+    to it at the end, so a load that fails leaves the old table as it was.
+    Folders of earlier loads stay until the caller removes them.
     An empty input leaves an existing, empty table with the fact schema.
     ``buckets`` selects the bucketed layout (see the module notes).
     """
     spark = fact.sparkSession
     create_database(spark, database, _database_location(location, database))
     name = f"`{database}`.`{table}`"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    load = uuid.uuid4().hex[:12]
+    loading = f"`{database}`.`{table}_{load}`"
     n = int(buckets) if buckets else _partitions(spark)
-    balanced = fact.select(*FACT_COLUMNS).hint("rebalance", n, "order_id")
+    rows = fact.select(*FACT_COLUMNS)
     if buckets:
-        writer = balanced.write.bucketBy(n, "order_id").sortBy("order_id", "product_id")
+        writer = rows.hint("rebalance", n, "order_id").write.bucketBy(n, "order_id").sortBy("order_id", "product_id")
     else:
-        writer = balanced.sortWithinPartitions("order_id", "product_id").write
-    writer.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
+        ranged = rows.repartitionByRange(n, "order_id", "product_id")
+        writer = ranged.sortWithinPartitions("order_id", "product_id").write
+    writer.format("parquet").option("path", f"{location.rstrip('/')}/load-{load}").saveAsTable(loading)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {loading} RENAME TO {name}")
     return spark.table(name)
 
 
@@ -75,7 +81,7 @@ def register_fact_table(
     database: str = DEFAULT_DATABASE,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Register existing fact-table files in this session's catalog.
+    """Register existing fact-table files, the folder of one load, in this session's catalog.
 
     Pass ``buckets`` when the files were written with the bucketed layout.
     """

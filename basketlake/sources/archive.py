@@ -41,13 +41,12 @@ def archive_payloads(payloads: DataFrame, archive_dir: str) -> None:
         archive_records(payloads)
         .write.mode("append")
         .partitionBy("batch_id")
-        .option("compression", "gzip")
-        .json(archive_dir)
+        .parquet(archive_dir)
     )
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    return spark.read.schema(ARCHIVE_SCHEMA).json(archive_dir).select(*ARCHIVE_COLUMNS)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_dir).select(*ARCHIVE_COLUMNS)
 
 
 # DuckDB statement over a view named ``order_payloads``, used by the tests.

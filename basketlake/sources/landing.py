@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: File streams skip files much older than the newest one seen; late files must not be lost.
+ANY_AGE = "36500d"
+
+
 def _rows(df: DataFrame, json_lines: bool) -> DataFrame:
     meta = F.col("_metadata")
     path = meta["file_path"]
@@ -50,6 +54,7 @@ def stream_document_files(spark: SparkSession, path: str, file_glob: str = "*.js
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The same rows as a file stream, one row per newly landed file."""
     reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", file_glob)
+    reader = reader.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return _rows(reader.text(path), json_lines=False)

@@ -13,10 +13,10 @@ from basketlake.operators.quality import validate
 from basketlake.plans.layout import LakeLayout
 from basketlake.schemas import BATCHES_SCHEMA, PAYLOAD_ROW_SCHEMA, RAW_SCHEMA
 from basketlake.sinks.zones import ZONE, zoned
-from basketlake.sources.archive import archive_records
+from basketlake.sources.archive import ARCHIVE_SCHEMA, archive_records
 from basketlake.sources.batches import batches_without_orders, flatten_orders
 from basketlake.sources.lake import feed_path, to_raw_schema
-from basketlake.sources.landing import stream_document_files
+from basketlake.sources.landing import ANY_AGE, stream_document_files
 from basketlake.sources.payloads import payload_failures, payload_lines_with_stamp
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema, file_glob: str
 
     ``file_glob`` filters file names inside the folder.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -80,8 +80,8 @@ def ingest_new_payloads(spark: SparkSession, landing_dir: str, layout: LakeLayou
                         max_files_per_trigger: int | None = None, document_files: bool = False) -> StreamRun:
     """Archive new documents, then append their lines to the raw zone and report failures.
 
-    The archive stream runs first, so every document (unreadable ones
-    included) is kept verbatim before anything parses it.  Lines carry the
+    The archive stream runs first, and the other two read the archive, so no
+    document is parsed before it is kept verbatim.  Lines carry the
     document's landing stamp as ``batch_id``.  Nothing is deduplicated: a
     body landed under two file names contributes its lines twice.
 
@@ -96,16 +96,20 @@ def ingest_new_payloads(spark: SparkSession, landing_dir: str, layout: LakeLayou
         return landing_stream(spark, landing_dir, PAYLOAD_ROW_SCHEMA, file_glob, max_files_per_trigger)
 
     run.input_rows["archive"] = _run(
-        archive_records(source()), "json", layout.archive, layout.checkpoint("payload_archive"),
-        partition_by=["batch_id"], options={"compression": "gzip"},
+        archive_records(source()), "parquet", layout.archive, layout.checkpoint("payload_archive"),
+        partition_by=["batch_id"],
     )
+
+    def archived() -> DataFrame:
+        return landing_stream(spark, layout.archive, ARCHIVE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+
     # Once archived, parsing into lines and reporting failures run side by side.
     lines = _start(
-        to_raw_schema(payload_lines_with_stamp(source())), "parquet", feed_path(layout.raw, "payloads"),
+        to_raw_schema(payload_lines_with_stamp(archived())), "parquet", feed_path(layout.raw, "payloads"),
         layout.checkpoint("payload_lines"),
     )
     failures = _start(
-        payload_failures(source()), "parquet", layout.report("payload_failures"),
+        payload_failures(archived()), "parquet", layout.report("payload_failures"),
         layout.checkpoint("payload_failures"),
     )
     run.input_rows["lines"], run.input_rows["failures"] = _finish(lines, failures)

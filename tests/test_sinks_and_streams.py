@@ -32,8 +32,9 @@ def test_fact_table_replaced_not_appended(spark, sf0001, scratch_dir):
     assert empty.count() == 0 and empty.columns == FACT_COLUMNS
     spark.sql("DROP TABLE warehouse.fact_rerun")
     warehouse.replace_fact_table(fact, where, table="fact_rerun")
+    load = spark.table("warehouse.fact_rerun").inputFiles()[0].rsplit("/", 1)[0]
     spark.sql("DROP TABLE warehouse.fact_rerun")
-    assert warehouse.register_fact_table(spark, where, table="fact_rerun").count() == first
+    assert warehouse.register_fact_table(spark, load, table="fact_rerun").count() == first
 
 
 def test_fact_files_are_sorted_by_order_and_product(spark, sf001, scratch_dir):
