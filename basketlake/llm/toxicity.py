@@ -59,7 +59,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    documents: list[np.ndarray], toxic: np.ndarray, min_documents: int = 5, steps: int = 150, ridge: float = 2e-4
+    documents: list[np.ndarray], toxic: np.ndarray, min_documents: int = 5, steps: int = 500, ridge: float = 2e-4
 ) -> OrdinalModel:
     """Fit term weights and ordered thresholds by gradient steps on the cumulative-link likelihood.
 
