@@ -136,8 +136,13 @@ def screened_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 def similar_pairs(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of text keys whose texts reach the similarity."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
-    texts = documents.select(text_key(F.col("text")).alias("key"), "text")
-    texts = texts.join(staged(wanted, "wanted"), F.col("key") == F.col("wanted"), "left_semi").dropDuplicates(["key"])
+    # A text may have very many copies: they are met in several parts, and copies dropped in each.
+    texts = documents.select(
+        text_key(F.col("text")).alias("key"), "text", F.pmod(F.spark_partition_id(), F.lit(PARTS)).alias("part")
+    )
+    wanted = staged(wanted, "wanted").withColumn("met", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    met = (F.col("key") == F.col("wanted")) & (F.col("part") == F.col("met"))
+    texts = texts.join(wanted, met, "left_semi").dropDuplicates(["key"])
     sets = staged(texts.select("key", F.pandas_udf(_shingle_sets, "binary")("text").alias("shingles")), "shingles")
     first = sets.select(F.col("key").alias("a"), F.col("shingles").alias("first"))
     second = sets.select(F.col("key").alias("b"), F.col("shingles").alias("second"))
