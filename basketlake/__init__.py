@@ -1,7 +1,7 @@
 """basketlake: grocery order analytics as composable Spark DataFrame jobs.
 
 The package turns landed order documents into a raw zone of order lines,
-validates them into clean and rejected zones, publishes a bucketed fact
+validates them into clean and rejected zones, publishes a fact
 table, answers dashboard questions on it and profiles any DataFrame.
 
 Layout:
