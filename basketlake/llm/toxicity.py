@@ -16,12 +16,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from basketlake.llm.common import labelled_texts
 
 #: Labelled documents used to fit the model; a bounded number whatever the size of the corpus.
-MAX_TRAINING_ROWS = 30_000
+MAX_TRAINING_ROWS = 15_000
 #: Different toxic terms from which a toxic document counts as grade 2 and as grade 3.
 GRADE_FROM_TERMS = (3, 6)
 GRADES = 1 + len(GRADE_FROM_TERMS)
@@ -115,14 +115,14 @@ def fit_ordinal(
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> OrdinalModel:
     """Fit the model on at most ``max_rows`` labelled documents, each sent as the hashes of its words."""
 
-    @F.pandas_udf(ArrayType(LongType()))
+    @F.pandas_udf("binary")
     def hashes(texts: pd.Series) -> pd.Series:
-        return texts.map(term_hashes)
+        return texts.map(lambda text: term_hashes(text).astype("<u4").tobytes())
 
     sample = labelled_texts(documents, labels, "toxic", max_rows)
     rows = sample.select("text_id", hashes("text").alias("terms"), "label")
     rows = rows.orderBy(F.xxhash64("text_id"), "label").limit(max_rows).toPandas()
-    return fit_ordinal([np.asarray(t, np.int64) for t in rows["terms"]], rows["label"].to_numpy(dtype=float))
+    return fit_ordinal([np.frombuffer(t, "<u4").astype(np.int64) for t in rows["terms"]], rows["label"].to_numpy(dtype=float))
 
 
 def severity(model: OrdinalModel) -> Callable[[Column], Column]:
