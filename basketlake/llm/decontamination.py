@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlake.llm.common import staged
+
 #: Benchmark items searched for in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 200
 #: Longest benchmark passage compared as one; longer items are cut evenly.
@@ -68,7 +70,7 @@ def cut_passages(items: list[tuple]) -> Passages:
 
 
 def _in_steps(passages: Passages, texts: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Texts as rows of ``STEP`` words, a few megabytes at a time.
+    """Texts, given by their term numbers, as rows of ``STEP`` words, a few megabytes at a time.
 
     Gives the number of the first text, the rows, and each row's text.  Unused
     places hold the number for other words, and every text ends in enough empty
@@ -76,7 +78,7 @@ def _in_steps(passages: Passages, texts: pd.Series) -> Iterator[tuple[int, np.nd
     """
     blank, parts, size, first = len(passages.terms), [], 0, 0
     for i, text in enumerate(texts):
-        numbers = passages.numbers(text)
+        numbers = np.frombuffer(text, np.int32)
         parts.append(np.pad(numbers, (0, -len(numbers) % STEP + WINDOWS[-1][0] - STEP), constant_values=blank))
         size += len(numbers)
         if size > 500_000 or i == len(texts) - 1:
@@ -111,12 +113,13 @@ def _summed(updates: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     return arrays.treeAggregate(np.zeros(int(np.prod(shape))), np.add, np.add, depth=3).reshape(shape)
 
 
-def fit_latent_space(documents: DataFrame, passages: Passages) -> Passages:
+def fit_latent_space(numbered: DataFrame, passages: Passages) -> Passages:
     """Weigh terms by how rare they are in the corpus, and find its leading latent directions.
 
-    One pass counts the terms.  Vectors keep the rarer half of each passage's
-    words.  Another pass multiplies the TF-IDF matrix of all runs of eight words,
-    and its transpose, with a random matrix.  The benchmark's passages are rows
+    ``numbered`` holds the term numbers of every document as ``words``.  One pass
+    counts the terms.  Vectors keep the rarer half of each passage's words.
+    Another pass multiplies the TF-IDF matrix of all runs of eight words, and its
+    transpose, with a random matrix.  The benchmark's passages are rows
     of that matrix too, as often as makes them weigh more than the corpus:
     otherwise words found in few places would be lost.  Both sums have a size
     set by the benchmark alone.
@@ -126,11 +129,12 @@ def fit_latent_space(documents: DataFrame, passages: Passages) -> Passages:
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(size + 1)
         for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(passages.numbers(text), minlength=size + 1)
+            for i in range(0, len(batch), 1000):
+                words = np.frombuffer(b"".join(batch["words"].iloc[i : i + 1000]), np.int32)
+                total += np.bincount(words, minlength=size + 1)
         yield pd.DataFrame({"sum": [total.tobytes()]})
 
-    texts = documents.select("text")
+    texts = numbered.select("words")
     counts = _summed(texts.mapInPandas(frequencies, "sum binary"), (size + 1,))
     weight = np.log((counts.sum() + 1.0) / (counts + 0.5)).clip(0.0).astype(np.float32)
     weight[size] = 0.0
@@ -147,7 +151,7 @@ def fit_latent_space(documents: DataFrame, passages: Passages) -> Passages:
     def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((size + 1, dimensions))
         for batch in batches:
-            for _, rows, _ in _in_steps(passages, batch["text"]):
+            for _, rows, _ in _in_steps(passages, batch["words"]):
                 row, place = np.nonzero(used[rows])
                 if not len(row):
                     continue
@@ -233,22 +237,42 @@ def _finder(passages: Passages) -> Callable[[pd.Series], pd.Series]:
     return find
 
 
-def leak_finders(documents: DataFrame, benchmark: DataFrame) -> list[Callable[[str], Column]]:
-    """Column functions giving the benchmark items found in a text as ``array<item_id, share>``.
+@dataclass(frozen=True)
+class Search:
+    """A search for some of the benchmark's items, fitted on all documents."""
+
+    #: ``doc_id, words``: every document's words as term numbers.
+    numbered: DataFrame
+    #: Column functions: a text's term numbers, and the items in them as ``array<item_id, share>``.
+    numbers: Callable[[str], Column]
+    find: Callable[[str | Column], Column]
+
+
+def _numbering(passages: Passages) -> Callable[[str], Column]:
+    def numbers(texts: pd.Series) -> pd.Series:
+        return pd.Series([passages.numbers(text).tobytes() for text in texts], dtype=object)
+
+    return F.pandas_udf(numbers, "binary")
+
+
+def leak_searches(documents: DataFrame, benchmark: DataFrame) -> list[Search]:
+    """One search for every ``ITEMS_PER_PASS`` items.
 
-    There is one for every ``ITEMS_PER_PASS`` items, fitted on all documents.
+    Texts are split into words once for each, as all later steps read the numbers.
     """
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     parts = -(-items.count() // ITEMS_PER_PASS)
     kind = benchmark.schema["item_id"].dataType.simpleString()
-    finders = []
+    searches = []
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct()
         passages = cut_passages([tuple(row) for row in chosen.orderBy("item_id", "text").collect()])
         if passages.words:
-            find = _finder(fit_latent_space(documents, passages))
-            finders.append(F.pandas_udf(find, f"array<struct<item_id:{kind},share:double>>"))
-    return finders
+            numbers = _numbering(passages)
+            numbered = staged(documents.select("doc_id", numbers("text").alias("words")), "words")
+            find = _finder(fit_latent_space(numbered, passages))
+            searches.append(Search(numbered, numbers, F.pandas_udf(find, f"array<struct<item_id:{kind},share:double>>")))
+    return searches
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -257,9 +281,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``share`` is the part of the item's words found in order in one place.
     Documents without benchmark text, NULL and empty ones among them, give no rows.
     """
-    found = [
-        documents.select("doc_id", F.inline(find("text"))) for find in leak_finders(documents, benchmark)
-    ]
+    found = [s.numbered.select("doc_id", F.inline(s.find("words"))) for s in leak_searches(documents, benchmark)]
     if not found:
         none = documents.sparkSession.createDataFrame([], "share double")
         return documents.select("doc_id").limit(0).join(benchmark.select("item_id").limit(0)).join(none)
@@ -270,6 +292,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    for find in leak_finders(documents, benchmark):
-        documents = documents.where(F.size(find("text")) == 0)
+    for search in leak_searches(documents, benchmark):
+        documents = documents.where(F.size(search.find(search.numbers("text"))) == 0)
     return documents
