@@ -145,23 +145,33 @@ def test_exact_quantiles_equal_builtin_aggregates(spark, groups):
         else:
             data = cells
         ref = {r.column: r.p for r in data.groupBy("column").agg(agg.alias("p")).collect()}
-        for budget in (0, 10**6):  # 0 forces the range-partitioned plan
-            got = {(r.column, r.q): r.value for r in exact_quantiles(data, probs, method, max_counters=budget).collect()}
-            for c, values in ref.items():
-                for p, want in zip(probs, values):
-                    have = got[(c, p)]
-                    assert (math.isnan(want) and math.isnan(have)) or have == pytest.approx(want, rel=1e-12, abs=1e-9)
+        got = {(r.column, r.q): r.value for r in exact_quantiles(data, probs, method).collect()}
+        for c, values in ref.items():
+            for p, want in zip(probs, values):
+                have = got[(c, p)]
+                assert (math.isnan(want) and math.isnan(have)) or have == pytest.approx(want, rel=1e-12, abs=1e-9)
 
 
-def test_quantile_columns_agree_across_strategies(spark, odd):
+def test_quantile_columns_equal_builtin_aggregates(spark, odd):
     from basketlake.operators.quantiles import quantile_columns
 
     raw = spark.read.parquet(f"{odd}/order_lines.parquet")
     cells = profiling._numeric_cells(raw, profiling.KEY_NUMERIC_COLUMNS, keep_nan=True)
-    names = ["a", "b", "c", "d"]
-    probs = [0.0, 0.3, 0.5, 1.0]
-    for method in ("linear", "discrete"):
-        small = sorted(tuple(r) for r in quantile_columns(cells, probs, names, method).collect())
-        large = sorted(tuple(r) for r in quantile_columns(cells, probs, names, method, max_counters=0).collect())
-        assert [tuple("NaN" if v != v else v for v in r) for r in small] == [
-            tuple("NaN" if v != v else v for v in r) for r in large]
+    builtin = {"linear": "percentile(x, array(0.0, 0.3, 0.5, 1.0))",
+               "discrete": "percentile_disc(array(0.0, 0.3, 0.5, 1.0)) WITHIN GROUP (ORDER BY x)"}
+    for method, aggregate in builtin.items():
+        wanted = cells.groupBy("column").agg(F.expr(aggregate).alias("v")).collect()
+        found = quantile_columns(cells, [0.0, 0.3, 0.5, 1.0], ["a", "b", "c", "d"], method).collect()
+        assert sorted(str((r.column, *r.v)) for r in wanted) == sorted(str(tuple(r)) for r in found)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_exact_quantiles_of_many_distinct_values(spark, reuse):
+    cells = spark.range(400_000).select(F.lit("c").alias("column"), F.col("id").cast("double").alias("x"))
+    before = spark.conf.get("spark.sql.exchange.reuse", "true")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        rows = exact_quantiles(cells.repartition(7), [0.0, 0.25, 0.5, 0.999, 1.0], "discrete").collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert {r.q: r.value for r in rows} == {0.0: 0.0, 0.25: 99_999.0, 0.5: 199_999.0, 0.999: 399_599.0, 1.0: 399_999.0}
