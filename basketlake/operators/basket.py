@@ -12,8 +12,10 @@ Plan, built for skewed baskets:
    number of repeated lines of one product becomes one row, and the pair
    count of two such rows is ``n_a * n_b``; an order then holds at most one
    row per distinct product, whatever its line count.
-2. Size each order by its distinct products ``k`` and give it a fan-out
-   ``ceil(k / products_per_task)``.  The left side of the self-join is
+2. Count the distinct products ``k`` of each order and join the count back to
+   those above ``products_per_task``, which get a fan-out
+   ``ceil(k / products_per_task)``.  That join is salted too, so no task ever
+   gets all products of a huge order to copy.  The left side of the self-join is
    salted by product id hash into that many slices and the right side is
    replicated once per slice, so a huge order is spread over many tasks
    while an ordinary order (fan-out 1) is joined exactly once.
@@ -24,11 +26,13 @@ Plan, built for skewed baskets:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Distinct products of one order that one join task pairs against the rest.
 DEFAULT_PRODUCTS_PER_TASK = 512
+# Parts in which the products of a huge order meet its fan-out.
+SIZE_PARTS = 32
 
 
 def product_counts_per_order(lines: DataFrame) -> DataFrame:
@@ -36,11 +40,23 @@ def product_counts_per_order(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id", "product_id", "product_name").agg(F.count(F.lit(1)).alias("n"))
 
 
+def with_fanout(per: DataFrame, products_per_task: int = DEFAULT_PRODUCTS_PER_TASK) -> DataFrame:
+    """Product counts with the number of slices their order is cut into, 1 for ordinary orders."""
+    sizes = per.groupBy("order_id").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") > products_per_task)
+    huge = sizes.select(
+        F.col("order_id").alias("huge_order"),
+        F.ceil(F.col("k") / F.lit(products_per_task)).alias("slices"),
+        F.explode(F.sequence(F.lit(0), F.lit(SIZE_PARTS - 1))).alias("huge_part"),
+    )
+    part = F.pmod(F.xxhash64("product_id"), F.lit(SIZE_PARTS))
+    sized = per.join(huge, (F.col("order_id") == F.col("huge_order")) & (part == F.col("huge_part")), "left")
+    return sized.select(*per.columns, F.coalesce("slices", F.lit(1)).cast("bigint").alias("fanout"))
+
+
 def pair_counts(lines: DataFrame, products_per_task: int = DEFAULT_PRODUCTS_PER_TASK) -> DataFrame:
     """Every name pair with its co-occurrence count over line pairs (no threshold)."""
     per = product_counts_per_order(lines.select("order_id", "product_id", "product_name"))
-    sized = per.withColumn("k", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
-    sized = sized.withColumn("fanout", F.greatest(F.lit(1), F.ceil(F.col("k") / F.lit(products_per_task))))
+    sized = with_fanout(per, products_per_task)
     left = sized.select(
         F.col("order_id").alias("l_order"),
         F.pmod(F.xxhash64("product_id"), F.col("fanout")).alias("l_salt"),

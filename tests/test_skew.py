@@ -7,6 +7,7 @@ from itertools import combinations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from basketlake.operators import analytics, basket
 from basketlake.schemas import FACT_SCHEMA
@@ -44,6 +45,23 @@ def test_hot_order_is_split_and_exact(spark):
     assert got == dict(brute_pairs(lines))
     per = basket.product_counts_per_order(fact)
     assert per.filter("order_id = 1").count() == 300
+    sized = basket.with_fanout(per, products_per_task=64)
+    assert {(r.order_id == 1, r.fanout) for r in sized.collect()} == {(True, 5), (False, 1)}
+    assert "Window" not in sized._jdf.queryExecution().toString()
+
+
+def test_products_of_a_hot_order_are_sized_in_several_tasks(spark):
+    fact = _fact(spark, [(1, 1, 1, p) for p in range(300)])
+    settings_before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sized = basket.with_fanout(basket.product_counts_per_order(fact), products_per_task=64)
+        tasks = Counter(r.task for r in sized.select(F.spark_partition_id().alias("task")).collect())
+    finally:
+        for key, value in settings_before.items():
+            spark.conf.set(key, value)
+    assert len(tasks) > 3 and max(tasks.values()) < 150
 
 
 def test_hot_user_segments(spark):
