@@ -1,13 +1,12 @@
 """Run every profiling report on one dataset and write each as a CSV file.
 
-The dataset is persisted once and shared by all reports, so the source is
-read a single time; each report is a small aggregated table written with a
-header and no index column.
+Each report reads only the columns it needs, so nothing of the dataset is
+cached; it is a small aggregated table written with a header and no index
+column.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -34,18 +33,10 @@ PROFILE_REPORTS = {
 INDEX_SCHEMA = "report string, path string, row_count bigint"
 
 
-def _parallelism(df: DataFrame) -> tuple[int, int]:
-    """(default parallelism, input partitions), or (0, 0) where the session cannot tell."""
-    try:
-        return df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
-    except Exception:
-        return 0, 0
-
-
-def _write_report(name: str, report, shared: DataFrame, path: str):
+def _write_report(name: str, report, df: DataFrame, path: str):
     def action() -> tuple[str, str, int]:
         written = Observation(f"report-{name}")
-        write_report_csv(report(shared).observe(written, F.count(F.lit(1)).alias("rows")), path)
+        write_report_csv(report(df).observe(written, F.count(F.lit(1)).alias("rows")), path)
         return name, path, int(written.get.get("rows", 0))
 
     return action
@@ -56,23 +47,12 @@ def profile_dataset(df: DataFrame, out_dir: str, max_workers: int = DEFAULT_WORK
 
     Reports are independent, so up to ``max_workers`` are computed at once.
     """
-    spark = df.sparkSession
-    shared = df
-    parallelism, partitions = _parallelism(df)
-    if partitions < parallelism:
-        # A few large input splits would leave the cached copy, and every
-        # report over it, on a few cores: spread it once before caching.
-        shared = df.repartition(parallelism)
-    shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
     actions = {}
     for name, report in PROFILE_REPORTS.items():
         if name.startswith("lines_by_"):
             column = "order_dow" if name.endswith("dow") else "order_hour_of_day"
-            if column not in shared.columns:
+            if column not in df.columns:
                 continue
-        actions[name] = _write_report(name, report, shared, f"{out_dir.rstrip('/')}/{name}")
-    try:
-        index = list(run_all(actions, max_workers).values())
-    finally:
-        shared.unpersist()
-    return spark.createDataFrame(index, INDEX_SCHEMA)
+        actions[name] = _write_report(name, report, df, f"{out_dir.rstrip('/')}/{name}")
+    index = list(run_all(actions, max_workers).values())
+    return df.sparkSession.createDataFrame(index, INDEX_SCHEMA)
