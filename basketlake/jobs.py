@@ -13,8 +13,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlake.operators import analytics, audit, basket, profiling, quality, relanded
-from basketlake.plans import dashboard, profile_run, warehouse_refresh
+from basketlake.operators import analytics, audit, basket, customers, profiling, quality, relanded
+from basketlake.plans import daily_run, dashboard, profile_run, warehouse_refresh
 from basketlake.plans.layout import LakeLayout
 from basketlake.schemas import BATCHES_SCHEMA, FACT_SCHEMA, PAYLOAD_ROW_SCHEMA, RAW_SCHEMA
 from basketlake.session import new_run_dir, read_table, table_glob, table_path
@@ -84,6 +84,16 @@ def fact_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.fact_row_count(_fact(spark, tables_dir))
 
 
+def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment, basket size, order rhythm and habits of every customer."""
+    return customers.customer_profiles(_fact(spark, tables_dir))
+
+
+def bundle_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought together in at least one basket in a hundred, with support, confidence and lift."""
+    return customers.bundle_rules(_fact(spark, tables_dir))
+
+
 # Typing and validation of the raw zone.
 
 
@@ -269,6 +279,48 @@ def incremental_clean_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.read_zone(spark, layout.incremental_lines, zones.CLEAN)
 
 
+def append_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the lines of every nested batch to a fresh raw zone; return them with the landed history."""
+    layout = _layout(spark, "append_raw_lines")
+    lake.append_raw_lines(batches.flatten_orders(_batches(spark, tables_dir)), layout.raw)
+    return lake.lake_scan(spark, layout.raw, history=_raw(spark, tables_dir))
+
+
+def lake_scan_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed history, appended batches and streamed documents as one table."""
+    layout = _layout(spark, "lake_scan_feeds")
+    lake.append_raw_lines(batches.flatten_orders(_batches(spark, tables_dir)), layout.raw)
+    ingest.ingest_new_payloads(spark, table_glob(tables_dir, "order_payloads"), layout)
+    return lake.lake_scan(spark, layout.raw, history=_raw(spark, tables_dir))
+
+
+def current_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the current version of every clean order line as a table of its own and return it."""
+    path = f"{new_run_dir(spark, 'current_order_lines')}/lines"
+    lines = customers.current_order_lines(_raw(spark, tables_dir))
+    lines.write.parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
+
+
+def daily_orders_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One daily run on a fresh lake over the landed history; return the fact table."""
+    landing, layout = table_glob(tables_dir, "order_payloads"), _layout(spark, "daily_orders_run")
+    return daily_run.daily_orders_run(spark, landing, layout, history=_raw(spark, tables_dir)).fact
+
+
+def daily_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts that reconcile one daily run, each taken from what its stage wrote."""
+    landing, layout = table_glob(tables_dir, "order_payloads"), _layout(spark, "daily_run_counts")
+    run = daily_run.daily_orders_run(spark, landing, layout, history=_raw(spark, tables_dir))
+    orders = payloads.ingest_counts(archive.read_archive(spark, layout.archive)).first().fetched_orders
+    counts = {
+        "documents": run.documents, "readable_documents": run.documents - run.failed_documents,
+        "fetched_orders": orders, "flattened_lines": run.new_lines, "raw_rows": run.raw_rows,
+        "clean_rows": run.clean_rows, "rejected_rows": run.rejected_rows, "loaded_rows": run.loaded_rows,
+    }
+    return spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} bigint" for name in counts))
+
+
 # Profiling of the raw lines.
 
 

@@ -57,13 +57,18 @@ def loyalty_segments(fact: DataFrame) -> DataFrame:
     return users.groupBy("segment").agg(F.count(F.lit(1)).alias("total_users"))
 
 
+def segment_sql(highest: str) -> str:
+    """The loyalty segment of a highest order number, as a DuckDB expression."""
+    return _SEGMENT_SQL.format(m=highest)
+
+
 _SEGMENT_SQL = """CASE WHEN {m} = 1 THEN 'New (1 order)'
          WHEN {m} BETWEEN 2 AND 5 THEN 'Returning (2-5 orders)'
          WHEN {m} BETWEEN 6 AND 15 THEN 'Regular (6-15 orders)'
          ELSE 'Loyal (16+ orders)' END"""
 
 LOYALTY_SEGMENTS_SQL = f"""
-SELECT {_SEGMENT_SQL.format(m='m')} AS segment, CAST(count(*) AS BIGINT) AS total_users
+SELECT {segment_sql('m')} AS segment, CAST(count(*) AS BIGINT) AS total_users
 FROM (SELECT user_id, max(order_number) AS m FROM order_fact GROUP BY user_id)
 GROUP BY 1
 """
@@ -204,7 +209,7 @@ WITH per_order AS (
   FROM order_fact GROUP BY user_id, order_id, order_number),
 graded AS (
   SELECT *, max(order_number) OVER (PARTITION BY user_id) AS m FROM per_order)
-SELECT {_SEGMENT_SQL.format(m='m')} AS segment,
+SELECT {segment_sql('m')} AS segment,
        round_even(avg(CAST(basket AS DOUBLE)) * 100, 0) / 100 AS avg_basket_size,
        CAST(count(DISTINCT user_id) AS BIGINT) AS total_users
 FROM graded GROUP BY 1 ORDER BY avg_basket_size DESC, segment

@@ -128,10 +128,11 @@ def rejection_reasons(raw: DataFrame, keep_missing_department: bool = False) ->
     )
 
 
-def conform_fact(clean: DataFrame) -> DataFrame:
+def conform_fact(clean: DataFrame, keep=()) -> DataFrame:
     """Select the sixteen fact columns in table order with the fact types.
 
     The boolean flag becomes 1 or 0; NULL gap and eval_set stay NULL.
+    Columns named in ``keep`` follow unchanged.
     """
     cols = []
     for field in FACT_SCHEMA.fields:
@@ -141,7 +142,7 @@ def conform_fact(clean: DataFrame) -> DataFrame:
         else:
             c = c.cast(field.dataType)
         cols.append(c.alias(field.name))
-    return clean.select(*cols)
+    return clean.select(*cols, *keep)
 
 
 # DuckDB statements over a view named ``order_lines`` stating the same

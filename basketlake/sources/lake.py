@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.schemas import RAW_SCHEMA
+from basketlake.sources.batches import FLATTEN_ORDERS_SQL
+from basketlake.sources.payloads import PAYLOAD_LINES_WITH_STAMP_SQL
 
 RAW_FEEDS = ("history", "appended", "payloads", "batches")
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
@@ -47,9 +49,13 @@ def read_dataset(spark: SparkSession, path: str, schema=RAW_SCHEMA) -> DataFrame
         raise
 
 
-def lake_scan(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every line of every feed of the raw zone as one table, duplicates included."""
+def lake_scan(spark: SparkSession, raw_dir: str, history: DataFrame | None = None) -> DataFrame:
+    """Every line of every feed of the raw zone as one table, duplicates included.
+
+    ``history`` adds raw lines kept elsewhere as one more feed, read where they lie.
+    """
     parts = [read_dataset(spark, feed_path(raw_dir, feed)) for feed in RAW_FEEDS]
+    parts.append(None if history is None else to_raw_schema(history))
     parts = [p.select(*RAW_COLUMNS) for p in parts if p is not None]
     if not parts:
         return spark.createDataFrame([], RAW_SCHEMA)
@@ -74,5 +80,7 @@ def append_raw_lines(lines: DataFrame, raw_dir: str, feed: str = "appended") ->
     to_raw_schema(lines).write.mode("append").parquet(feed_path(raw_dir, feed))
 
 
-# DuckDB statement over a view named ``order_lines``, used by the tests.
+# DuckDB statements over views named as the tables, used by the tests.
 LAKE_SCAN_SQL = "SELECT * FROM order_lines"
+APPEND_RAW_LINES_SQL = f"SELECT * FROM order_lines UNION ALL BY NAME SELECT * FROM ({FLATTEN_ORDERS_SQL})"
+LAKE_SCAN_FEEDS_SQL = f"{APPEND_RAW_LINES_SQL} UNION ALL BY NAME SELECT * FROM ({PAYLOAD_LINES_WITH_STAMP_SQL})"
