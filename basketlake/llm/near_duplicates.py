@@ -116,7 +116,9 @@ def candidate_pairs(buckets: DataFrame) -> DataFrame:
     unlike one of them still meets others of its class.
     """
     order = F.struct(F.xxhash64("text", F.pmod("bucket", F.lit(ORDERS))).alias("place"), "text")
-    part = buckets.select("bucket", order.alias("own"), F.pmod(F.xxhash64("text"), F.lit(PARTS)).alias("part"))
+    part = buckets.select("bucket", "text", F.pmod(F.xxhash64("text"), F.lit(PARTS)).alias("part"))
+    # Texts are dealt out before their order is worked out, so that fewer bytes move.
+    part = part.repartition("bucket", "part").select("bucket", order.alias("own"), "part")
     part = part.withColumn("first", F.min("own").over(Window.partitionBy("bucket", "part")))
     heads = part.where(F.col("own") == F.col("first")).select("bucket", "own")
     heads = heads.withColumn("first", F.min("own").over(Window.partitionBy("bucket")))
@@ -126,26 +128,28 @@ def candidate_pairs(buckets: DataFrame) -> DataFrame:
 
 
 def screened_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs whose signatures do not rule out the similarity, from sketches ``key, sketch``."""
-    first = sketches.select(F.col("key").alias("a"), F.col("sketch").alias("first"))
-    second = sketches.select(F.col("key").alias("b"), F.col("sketch").alias("second"))
+    """The pairs whose signatures do not rule out the similarity, from sketches ``text, sketch``."""
+    first = sketches.select(F.col("text").alias("a"), F.col("sketch").alias("first"))
+    second = sketches.select(F.col("text").alias("b"), F.col("sketch").alias("second"))
     estimate = F.pandas_udf(_estimate, "double")("first", "second")
     return pairs.join(first, "a").join(second, "b").where(estimate >= SCREEN).select("a", "b")
 
 
-def similar_pairs(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of text keys whose texts reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
+def similar_pairs(documents: DataFrame, numbers: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose texts reach the similarity; ``numbers`` holds the ``key`` of each number ``text``."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct()
+    wanted = staged(wanted.join(numbers, "text").select(F.col("key").alias("wanted"), F.col("text").alias("number")), "wanted")
     # A text may have very many copies: they are met in several parts, and copies dropped in each.
     texts = documents.select(
         text_key(F.col("text")).alias("key"), "text", F.pmod(F.spark_partition_id(), F.lit(PARTS)).alias("part")
     )
-    wanted = staged(wanted, "wanted").withColumn("met", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    parts = wanted.select("wanted", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("met"))
     met = (F.col("key") == F.col("wanted")) & (F.col("part") == F.col("met"))
-    texts = texts.join(wanted, met, "left_semi").dropDuplicates(["key"])
+    texts = texts.join(parts, met, "left_semi").dropDuplicates(["key"])
     sets = staged(texts.select("key", F.pandas_udf(_shingle_sets, "binary")("text").alias("shingles")), "shingles")
-    first = sets.select(F.col("key").alias("a"), F.col("shingles").alias("first"))
-    second = sets.select(F.col("key").alias("b"), F.col("shingles").alias("second"))
+    sets = sets.join(wanted, F.col("key") == F.col("wanted"))
+    first = sets.select(F.col("number").alias("a"), F.col("shingles").alias("first"))
+    second = sets.select(F.col("number").alias("b"), F.col("shingles").alias("second"))
     overlap = F.pandas_udf(_overlap, "double")("first", "second")
     both = pairs.join(first, "a").join(second, "b")
     return both.select("a", "b", overlap.alias("similarity")).where(F.col("similarity") >= SIMILARITY)
@@ -154,12 +158,17 @@ def similar_pairs(documents: DataFrame, pairs: DataFrame) -> DataFrame:
 def _classes(documents: DataFrame, keyed: DataFrame) -> DataFrame:
     """``key, root, links`` for each text linked to another, from rows ``key, bands, sketch``."""
     different = keyed.where(F.size("bands") > 0).dropDuplicates(["key"])
-    buckets = different.select(F.explode("bands").alias("bucket"), F.col("key").alias("text"))
-    pairs = staged(candidate_pairs(buckets), "candidates")
-    pairs = staged(screened_pairs(pairs, different.select("key", "sketch")), "pairs")
-    links = staged(similar_pairs(documents, pairs), "links")
+    # Numbers stand for the texts in the many rows that follow; written down, they stay.
+    texts = staged(different.select(F.monotonically_increasing_id().alias("text"), "key", "bands", "sketch"), "numbered")
+    numbers = texts.select("text", "key")
+    pairs = staged(candidate_pairs(texts.select(F.explode("bands").alias("bucket"), "text")), "candidates")
+    pairs = staged(screened_pairs(pairs, texts.select("text", "sketch")), "pairs")
+    links = staged(similar_pairs(documents, numbers, pairs), "links")
     ends = links.select(F.explode(F.array("a", "b")).alias("vertex")).groupBy("vertex").agg(F.count("*").alias("links"))
-    return connected_components(links).join(ends, "vertex").withColumnRenamed("vertex", "key")
+    linked = connected_components(links).join(ends, "vertex")
+    linked = linked.join(numbers.withColumnRenamed("text", "vertex"), "vertex")
+    roots = numbers.select(F.col("text").alias("root"), F.col("key").alias("root_key"))
+    return linked.join(roots, "root").select("key", F.col("root_key").alias("root"), "links")
 
 
 def _keyed(documents: DataFrame, *columns: str) -> DataFrame:
