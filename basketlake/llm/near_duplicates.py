@@ -1,8 +1,8 @@
 """Near-duplicate documents by the weighted Jaccard similarity of their five-word shingles.
 
-Signatures are cut into bands, and texts sharing a band meet at that band's
-first text.  Every such pair is then compared by its whole shingles, and linked
-texts form classes.
+Signatures are cut into bands, and texts sharing a band are candidates.  They
+are compared by their whole shingles, the most central ones first, and linked
+texts form classes.  Texts already in one class need no comparison.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from basketlake.llm.bag_minhash import mix, signatures
 from basketlake.llm.common import staged
@@ -26,10 +25,10 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 4
 #: Estimated similarity below which a pair is not compared in full: over five standard errors under the threshold.
 SCREEN = 0.57
-#: A band's texts first meet in this many parts, so that none is too large for a task.
+#: A text's copies are met in this many parts, so that none is too large for a task.
 PARTS = 64
-#: Different orders in which buckets choose their first text.
-ORDERS = 4
+#: Heads of a bucket grow by this factor each round, up to so many.
+GROWTH, MOST_HEADS = 16, 256
 
 
 def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -107,24 +106,36 @@ def _overlap(first: pd.Series, second: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
-def candidate_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that connect the texts of every bucket, from rows ``bucket, text``.
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """``bucket, text, weight, root`` for the buckets of several texts, from rows ``bucket, text``.
 
-    A bucket's texts are dealt over parts; each links to the first of its part,
-    and those to the first of the bucket.  Pairs grow with the rows, not with
-    the square of a bucket.  Buckets differ in which text comes first, so a text
-    unlike one of them still meets others of its class.
+    ``weight`` adds up the sizes of a text's buckets.  Copies changed in different
+    places share more buckets with their original than with each other, so the
+    original weighs most.  Every text starts as the ``root`` of its own class.
     """
-    order = F.struct(F.xxhash64("text", F.pmod("bucket", F.lit(ORDERS))).alias("place"), "text")
-    part = buckets.select("bucket", "text", F.pmod(F.xxhash64("text"), F.lit(PARTS)).alias("part"))
-    # Texts are dealt out before their order is worked out, so that fewer bytes move.
-    part = part.repartition("bucket", "part").select("bucket", order.alias("own"), "part")
-    part = part.withColumn("first", F.min("own").over(Window.partitionBy("bucket", "part")))
-    heads = part.where(F.col("own") == F.col("first")).select("bucket", "own")
-    heads = heads.withColumn("first", F.min("own").over(Window.partitionBy("bucket")))
-    pairs = part.select("first", "own").union(heads.select("first", "own")).where("first <> own")
-    a, b = F.col("first.text"), F.col("own.text")
-    return pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = staged(buckets.join(sizes, "bucket"), "shared")
+    weights = shared.groupBy("text").agg(F.sum("size").alias("weight"))
+    return staged(shared.join(weights, "text").select("bucket", "text", "weight", F.col("text").alias("root")), "buckets")
+
+
+def with_heads(buckets: DataFrame, parts: int) -> DataFrame:
+    """The rows of buckets that hold several classes, with the bucket's ``heads``: the heaviest text of each part."""
+    part = F.pmod(F.xxhash64("text", F.lit(parts)), F.lit(parts)).alias("part")
+    heads = buckets.groupBy("bucket", part).agg(
+        F.max(F.struct("weight", "text", "root")).alias("head"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    heads = heads.groupBy("bucket").agg(
+        F.collect_list(F.struct("head.text", "head.root")).alias("heads"), F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    return buckets.join(heads.where("low < high").select("bucket", "heads"), "bucket")
+
+
+def candidate_pairs(headed: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of each text with the heads of its buckets that are in other classes."""
+    pairs = headed.select("text", "root", F.explode("heads").alias("head")).where("root <> head.root")
+    a, b = F.least("text", "head.text"), F.greatest("text", "head.text")
+    return pairs.select(a.alias("a"), b.alias("b")).distinct()
 
 
 def screened_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -155,17 +166,47 @@ def similar_pairs(documents: DataFrame, numbers: DataFrame, pairs: DataFrame) ->
     return both.select("a", "b", overlap.alias("similarity")).where(F.col("similarity") >= SIMILARITY)
 
 
+def _links(documents: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Similar pairs ``a, b`` and the classes ``vertex, root`` they form, from rows ``text, key, bands, sketch``.
+
+    Each round compares the heads of every bucket with its texts of other
+    classes, and then takes the heads out.  It ends when no bucket holds texts of
+    different classes, so every two texts that share a band were compared or are
+    in one class.  One head joins most buckets; the others get more each round.
+    """
+    numbers, sketches = texts.select("text", "key"), texts.select("text", "sketch")
+    buckets = shared_buckets(texts.select(F.explode("bands").alias("bucket"), "text"))
+    links = documents.sparkSession.createDataFrame([], "a long, b long")
+    classes = links.select(F.col("a").alias("vertex"), F.col("b").alias("root"))
+    parts = 1
+    while True:
+        headed = with_heads(buckets, parts)
+        pairs = staged(candidate_pairs(headed), "candidates")
+        if pairs.isEmpty():
+            return links, classes
+        pairs = staged(screened_pairs(pairs, sketches), "pairs")
+        if not pairs.isEmpty():
+            found = staged(similar_pairs(documents, numbers, pairs).select("a", "b"), "links")
+            if not found.isEmpty():
+                links = links.union(found)
+                classes = connected_components(links)
+        rest = headed.where(~F.array_contains("heads.text", F.col("text"))).select("bucket", "text", "weight")
+        roots = classes.withColumnRenamed("vertex", "text")
+        rest = rest.join(roots, "text", "left").withColumn("root", F.coalesce("root", "text"))
+        buckets = staged(rest.select("bucket", "text", "weight", "root"), "buckets")
+        parts = min(parts * GROWTH, MOST_HEADS)
+
+
 def _classes(documents: DataFrame, keyed: DataFrame) -> DataFrame:
     """``key, root, links`` for each text linked to another, from rows ``key, bands, sketch``."""
     different = keyed.where(F.size("bands") > 0).dropDuplicates(["key"])
     # Numbers stand for the texts in the many rows that follow; written down, they stay.
     texts = staged(different.select(F.monotonically_increasing_id().alias("text"), "key", "bands", "sketch"), "numbered")
     numbers = texts.select("text", "key")
-    pairs = staged(candidate_pairs(texts.select(F.explode("bands").alias("bucket"), "text")), "candidates")
-    pairs = staged(screened_pairs(pairs, texts.select("text", "sketch")), "pairs")
-    links = staged(similar_pairs(documents, numbers, pairs), "links")
+    links, classes = _links(documents, texts)
+    links = links.distinct()
     ends = links.select(F.explode(F.array("a", "b")).alias("vertex")).groupBy("vertex").agg(F.count("*").alias("links"))
-    linked = connected_components(links).join(ends, "vertex")
+    linked = classes.join(ends, "vertex")
     linked = linked.join(numbers.withColumnRenamed("text", "vertex"), "vertex")
     roots = numbers.select(F.col("text").alias("root"), F.col("key").alias("root_key"))
     return linked.join(roots, "root").select("key", F.col("root_key").alias("root"), "links")
