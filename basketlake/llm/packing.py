@@ -39,21 +39,24 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a ``tokenizers`` file as a fast encoder giving the same ids.
 
     Such files write each byte as a printable character: those that print stand
-    for themselves, the others follow from code point 256 on.
+    for themselves, the others follow from code point 256 on.  Added tokens, such
+    as ``<|endoftext|>``, are found in a text before it is split.
     """
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        tokenizer = json.load(file)
+    added = tokenizer.get("added_tokens", [])
+    if any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
+    special = {token["content"]: token["id"] for token in added}
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in t): i for t, i in vocabulary.items() if all(c in byte_of for c in t)}
-    special = max(vocabulary.values())
-    ranks = {token: rank for token, rank in ranks.items() if rank < special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(byte_of[c] for c in t): i for t, i in tokenizer["model"]["vocab"].items() if t not in special}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def document_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    ids = encoding.encode_ordinary(text) if text else []
+    ids = encoding.encode(text, allowed_special="all") if text else []
     return np.array([*ids, END_OF_DOCUMENT], dtype="<u4")
 
 
