@@ -28,7 +28,7 @@ STEP = 8
 WINDOWS = ((4 * STEP, 3 * STEP), (8 * STEP, PASSAGE_WORDS))
 DIMENSIONS = 256
 MIN_COSINE = 0.3
-#: Share of a passage's words found in order: alone, and where its rarest words are all there.
+#: Share of a passage's words found in order: enough by itself, and where its rarest words are all there.
 SAME, REWORDED = 0.75, 0.5
 RAREST = 3
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -194,20 +194,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _finder(passages: Passages) -> Callable[[pd.Series], pd.Series]:
     lengths = np.fromiter(map(len, passages.words), np.int64, len(passages.words))
     latent = _unit(np.stack([passages.basis[p].sum(axis=0) for p in passages.words]))
-    needed = np.array([len(set(terms)) for terms in passages.telling.tolist()])
-    least = int(np.where(needed == RAREST, RAREST - 1, needed).min())
-    is_telling = np.zeros(len(passages.terms) + 1, dtype=bool)
-    is_telling[passages.telling] = True
+    # One bit per passage and term: whether the passage has the term.
+    has = np.zeros((len(lengths), len(passages.terms) // 8 + 1), np.uint8)
+    for p, terms in enumerate(passages.words):
+        np.bitwise_or.at(has[p], terms >> 3, (1 << (terms & 7)).astype(np.uint8))
 
     def matches(rows: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """``(text, passage, share)`` of every window close to a passage and holding its words in order."""
-        marks = np.r_[0, np.cumsum(is_telling[rows].sum(axis=1))]
+        marks = np.r_[0, np.cumsum(passages.used[rows].any(axis=1))]
         shortest = 1
         for window, longest in WINDOWS:
             wanted = np.flatnonzero((lengths >= shortest) & (lengths <= longest))
             shortest, width = longest + 1, window // STEP
-            # A window with fewer telling words than any passage needs can't pass the last check.
-            starts = np.flatnonzero(marks[width:] - marks[:-width] >= least)
+            # A window without any used term has no latent vector.
+            starts = np.flatnonzero(marks[width:] > marks[:-width])
             starts = starts[text[starts] == text[starts + width - 1]]
             for i in range(0, len(starts) if len(wanted) else 0, 8192):
                 at = starts[i : i + 8192]
@@ -220,10 +220,12 @@ def _finder(passages: Passages) -> Callable[[pd.Series], pd.Series]:
                     a, p = near[j : j + 20_000], which[j : j + 20_000]
                     here = rows[a[:, None] + np.arange(width)].reshape(len(a), window)
                     found = [(here == passages.telling[p, k][:, None]).any(axis=1) for k in range(RAREST)]
-                    missing = RAREST - sum(f.astype(int) for f in found)
-                    for c in np.flatnonzero((missing == 0) | ((missing == 1) & (needed[p] == RAREST))):
+                    wanted_share = np.where(np.all(found, axis=0), REWORDED, SAME)
+                    # No more words can be in order than the window has of the passage's.
+                    shared = (has[p[:, None], here >> 3] >> (here & 7).astype(np.uint8) & 1).sum(axis=1)
+                    for c in np.flatnonzero(shared >= wanted_share * lengths[p]):
                         share = common_subsequence(passages.words[p[c]].tolist(), here[c].tolist()) / lengths[p[c]]
-                        if share >= (SAME if missing[c] else REWORDED):
+                        if share >= wanted_share[c]:
                             yield text[a[c]], p[c], float(share)
 
     def find(texts: pd.Series) -> pd.Series:
