@@ -26,6 +26,9 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: Groups of digits joined by spaces or punctuation.
+_NUMBER = re.compile(r"(?<![\w@])[(+]?[0-9]++(?:[ ()./-]{1,3}[0-9]++)*+(?![\w@])")
+_MIXED = re.compile(r"[A-Za-z0-9]++(?:[./-][A-Za-z0-9]++)*+")
 _LIKE_IDENTIFIER = re.compile(r"[0-9@]+")
 _WORD = re.compile(r"[^\W\d_]+")
 _EDGE = "\"'()[]{}<>.,;:!?*"
@@ -75,43 +78,61 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def _context(text: str, start: int) -> str | None:
-    """The two words before a position, or None where there are fewer."""
-    words = _WORD.findall(text[max(0, start - 100) : start].lower())
-    return " ".join(words[-2:]) if len(words) >= 2 else None
+def _context(text: str, start: int) -> str:
+    """The two words before a position, or as many as there are."""
+    return " ".join(_WORD.findall(text[max(0, start - 100) : start].lower())[-2:])
 
 
 def _shape(value: str) -> int | None:
     """The kind an unusual identifier could be of, judged by its characters alone."""
     if "@" in value:
         return EMAIL if re.fullmatch(r"[\w.%+-]+@[\w.-]+", value) else None
-    digits = _digits(value)
-    if len(digits) < 7 or re.search(r"[^0-9()+./-]", value):
+    size, digits = sum(map(str.isalnum, value)), len(_digits(value))
+    if size > digits and (digits < 4 or not _MIXED.fullmatch(value)):
         return None
-    return CARD if len(digits) >= 12 else PHONE
+    if size < 7 or re.search(r"[^A-Za-z0-9 ()+./-]", value):
+        return None
+    return CARD if size >= 12 else PHONE
+
+
+def _blanked(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text with line breaks in place of the spans, so that nothing is found in or across them."""
+    parts, done = [], 0
+    for start, end in sorted(spans):
+        if end > done:
+            start = max(start, done)
+            parts += [text[done:start], "\n" * (end - start)]
+            done = end
+    return "".join(parts) + text[done:]
 
 
 def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
-    """Certain spans and identifier-like tokens, each with its context."""
+    """Certain spans, whole numbers and identifier-like tokens, each with its context."""
     found = []
     for start, kind, end in spans:
         found.append((start, end, kind, True, _context(text, start), text[start:end].lower()))
+    rest = _blanked(text, [(start, end) for start, _, end in spans])
+    numbers = [(m.start(), m.end(), _shape(m.group())) for m in _NUMBER.finditer(rest)]
+    numbers = [n for n in numbers if n[2] is not None]
+    for start, end, kind in numbers:
+        found.append((start, end, kind, False, _context(text, start), text[start:end]))
+    rest = _blanked(rest, [n[:2] for n in numbers])
     done = 0
-    for run in _LIKE_IDENTIFIER.finditer(text):
+    for run in _LIKE_IDENTIFIER.finditer(rest):
         if run.start() < done:
             continue
-        left = re.search(r"\S*\Z", text[max(0, run.start() - 80) : run.start()]).group()
-        right = re.match(r"\S*", text[run.end() : run.end() + 80]).group()
+        left = re.search(r"\S*\Z", rest[max(0, run.start() - 80) : run.start()]).group()
+        right = re.match(r"\S*", rest[run.end() : run.end() + 80]).group()
         start, end = run.start() - len(left), run.end() + len(right)
         done = end
-        token = text[start:end]
+        token = rest[start:end]
         value = token.strip(_EDGE)
         start += len(token) - len(token.lstrip(_EDGE))
         end = start + len(value)
         kind = _shape(value)
-        if kind is not None and not any(s < end and start < e for s, _, e in spans):
+        if kind is not None:
             found.append((start, end, kind, False, _context(text, start), value.lower()))
-    return [m for m in found if m[4] is not None]
+    return found
 
 
 def _scan(texts: pd.Series) -> pd.DataFrame:
