@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.llm import (
-    decontamination, language_model, main_text, near_duplicates, packing, personal_data, quality, secrets, top_k, toxicity,
+    decontamination, host_rules, language_model, main_text, near_duplicates, packing, personal_data, phrases, quality,
+    secrets, top_k, toxicity, whitening,
 )
 from basketlake.llm.common import documents_table
 from basketlake.session import read_table
@@ -63,3 +64,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected severity of each document's toxicity."""
     return toxicity.score_toxicity(documents_table(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, judged with the failures of their host."""
+    return host_rules.judge_documents(documents_table(spark, tables_dir))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the principal components, each scaled to variance one."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return phrases.best_phrases(documents_table(spark, tables_dir))
