@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ from basketlake.llm.common import staged
 MIN_COUNT, LONGEST, BEST = 30, 4, 2000
 SHARDS = 2
 SLOTS = 1 << 24
+#: Low bits of a key that its second slot leaves out.
+OTHER_BITS = 40
 #: A phrase that contains this one at least so often (in percent) replaces it.
 REPLACED_PERCENT = 80
 #: Parts in which the phrases with one hot word, or of one language, are met.
@@ -79,7 +82,7 @@ def active_phrases(word: np.ndarray, active: np.ndarray, step: int) -> Iterator[
     """
     mask = np.uint64(len(active) - 1)
     at = np.flatnonzero(word)
-    key, start = word[at].astype(np.uint64), np.zeros(len(at), np.int64)
+    key, start = mix(word[at].astype(np.uint64)), np.zeros(len(at), np.int64)
     for words in range(1, LONGEST + 1):
         yield words, at, key, start
         keys, since = np.zeros(len(word), np.uint64), np.full(len(word), NEVER)
@@ -123,9 +126,12 @@ def _scan(shard: DataFrame, active: np.ndarray, step: int) -> DataFrame:
     return shard.mapInArrow(count, "key long, start int, found long")
 
 
-def _frequent_slots(counts: DataFrame) -> np.ndarray:
-    """Which slots hold a phrase that reached the threshold; at most two megabytes reach the driver."""
-    slot = F.col("key").bitwiseAND(F.lit(SLOTS - 1).cast("long")) + 1
+def _frequent_slots(counts: DataFrame, shift: int = 0) -> np.ndarray:
+    """Which slots hold a phrase that reached the threshold; at most two megabytes reach the driver.
+
+    ``shift`` leaves out so many low bits of the key, which gives other slots.
+    """
+    slot = F.shiftrightunsigned("key", shift).bitwiseAND(F.lit(SLOTS - 1).cast("long")) + 1
     bitmaps = counts.where(F.col("found") >= MIN_COUNT).groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
     )
@@ -136,8 +142,9 @@ def _frequent_slots(counts: DataFrame) -> np.ndarray:
     return filled
 
 
-def _find_frequent(shards: DataFrame) -> np.ndarray:
-    """For every slot, the step after which one of its phrases had reached the threshold."""
+def _find_frequent(shards: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For every slot, the step after which one of its phrases had reached the threshold, and which other slots hold one."""
+    every = []
     active = np.full(SLOTS, NEVER, dtype=np.uint8)
     running, step, last = None, 0, SHARDS - 1
     while step <= last:
@@ -146,26 +153,32 @@ def _find_frequent(shards: DataFrame) -> np.ndarray:
         counts = counts.groupBy("key", "start").agg(F.sum("found").alias("found"))
         unfinished = F.col("start") + SHARDS - 1 > step
         counts = staged(counts.where(unfinished | (F.col("found") >= MIN_COUNT)), "counts")
+        every.append(counts.select("key", "found"))
         running = counts.where(unfinished)
         new = _frequent_slots(counts) & (active == NEVER)
         if new.any():
             active[new] = step + 1
             last = step + SHARDS
         step += 1
-    return active
+    return active, _frequent_slots(reduce(DataFrame.unionAll, every), OTHER_BITS)
 
 
-def _phrase_counts(lang: str, tokens: list[bytes], active: np.ndarray) -> Iterator[tuple[int, list[str], np.ndarray]]:
+def _phrase_counts(
+    lang: str, tokens: list[bytes], active: np.ndarray, frequent: np.ndarray
+) -> Iterator[tuple[int, list[str], np.ndarray]]:
     """Length, texts and occurrences of the phrases in frequent slots, told apart by their words."""
     gram, word = _numbered(lang, tokens)
     yield 0, [""], np.array([np.count_nonzero(word)])
     code = np.zeros(len(tokens), np.int64)
     for words, at, key, _ in active_phrases(word, active, NEVER - 1):
-        at = at[active[key & np.uint64(len(active) - 1)] != NEVER]
-        if len(at):
-            code[at] = pd.factorize(code[at] * len(tokens) + gram[at + words - 1])[0]
-            first = at[np.flatnonzero(np.diff(np.maximum.accumulate(code[at]), prepend=-1))]  # codes rise as phrases appear
-            yield words, [b" ".join(tokens[i : i + words]).decode() for i in first], np.bincount(code[at])
+        mask = np.uint64(len(active) - 1)
+        known = (active[key & mask] != NEVER) & frequent[(key >> np.uint64(OTHER_BITS)) & mask]
+        at = at[known & (code[at] >= 0)]  # the phrase without its last word was frequent, too
+        number = pd.factorize(code[at] * len(tokens) + gram[at + words - 1])[0]
+        code = np.full(len(tokens), -1)
+        code[at] = number
+        first = at[np.flatnonzero(np.diff(np.maximum.accumulate(number), prepend=-1))] if len(at) else at
+        yield words, [b" ".join(tokens[i : i + words]).decode() for i in first], np.bincount(number)
 
 
 def count_phrases(documents: DataFrame) -> DataFrame:
@@ -174,15 +187,15 @@ def count_phrases(documents: DataFrame) -> DataFrame:
     The empty phrase (``words`` 0) has the number of all words.
     """
     texts = documents.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.col("text") != "")
-    active = _find_frequent(_numbered_shards(texts))
+    active, frequent = _find_frequent(_numbered_shards(texts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, same in batch.to_pandas().groupby("lang"):
                 for tokens in _chunks(same["text"].tolist()):
-                    for words, phrases, found in _phrase_counts(lang, tokens, active):
+                    for words, phrases, found in _phrase_counts(lang, tokens, active, frequent):
                         n = len(phrases)
-                        columns = [pa.array([lang] * n), pa.array(phrases), pa.array(np.full(n, words, np.int32)), pa.array(found)]
+                        columns = [pa.array([lang] * n, pa.string()), pa.array(phrases, pa.string()), pa.array(np.full(n, words, np.int32)), pa.array(found)]
                         yield pa.record_batch(columns, ["lang", "phrase", "words", "found"])
 
     counts = texts.select("lang", "text").mapInArrow(count, "lang string, phrase string, words int, found long")

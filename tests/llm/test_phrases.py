@@ -60,7 +60,7 @@ def test_phrases_match_plain_counting(spark, monkeypatch):
 def test_a_phrase_in_a_shared_slot_changes_no_count(spark, monkeypatch):
     rows = made_up_rows()
     monkeypatch.setattr(phrases, "SLOTS", 1 << 15)
-    monkeypatch.setattr(phrases, "_frequent_slots", lambda counts: np.ones(1 << 15, dtype=bool))
+    monkeypatch.setattr(phrases, "_frequent_slots", lambda counts, shift=0: np.ones(1 << 15, dtype=bool))
     documents = spark.createDataFrame([(i, t, lang, "s", 0, "own", "own") for i, (t, lang) in enumerate(rows)], SCHEMA)
     assert sorted(map(tuple, phrases.best_phrases(documents).collect())) == plain_phrases(rows)
 
