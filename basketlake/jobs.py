@@ -13,8 +13,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlake.operators import analytics, audit, basket, customers, profiling, quality, relanded
-from basketlake.plans import daily_run, dashboard, profile_run, warehouse_refresh
+from basketlake.operators import analytics, audit, basket, customers, offers, profiling, quality, relanded, trends
+from basketlake.plans import daily_run, dashboard, profile_run, repair_run, warehouse_refresh
 from basketlake.plans.layout import LakeLayout
 from basketlake.schemas import BATCHES_SCHEMA, FACT_SCHEMA, PAYLOAD_ROW_SCHEMA, RAW_SCHEMA
 from basketlake.session import new_run_dir, read_table, table_glob, table_path
@@ -173,6 +173,28 @@ def replace_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.replace_fact_table(fact, _layout(spark, "replace_fact_table").fact)
 
 
+def repair_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the warehouse, then also load the rejected lines that can be mended; return these."""
+    layout = _layout(spark, "repair_rejected_lines")
+    warehouse_refresh.refresh_warehouse(_raw(spark, tables_dir), layout)
+    return repair_run.load_repaired_lines(spark, layout, read_table(spark, tables_dir, "product_catalog"))
+
+
+def unusual_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each landed batch strays from all earlier ones, per column."""
+    return trends.unusual_batches(_raw(spark, tables_dir))
+
+
+def days_until_reorder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On which day after an order customers of each segment come back."""
+    return trends.days_until_reorder(_fact(spark, tables_dir))
+
+
+def personal_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten new products for each customer, learned without their last order."""
+    return offers.personal_offers(_fact(spark, tables_dir), hold_out=True)
+
+
 def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the department report as one CSV file and read it back as text."""
     report = analytics.top_departments(_fact(spark, tables_dir))

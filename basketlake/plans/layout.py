@@ -10,7 +10,7 @@ class LakeLayout:
     """Folder layout under one root.
 
     ``raw``: the raw zone (feeds of order lines); ``lines``: clean and
-    rejected zones; ``archive``: verbatim documents; ``fact``: fact-table
+    rejected zones; ``repaired``: rejected lines that were mended; ``archive``: verbatim documents; ``fact``: fact-table
     files; ``reports``: ingest and failure reports; ``checkpoints``:
     streaming progress, one folder per stream.
     """
@@ -32,6 +32,10 @@ class LakeLayout:
     def incremental_lines(self) -> str:
         return self._sub("lines_incremental")
 
+    @property
+    def repaired(self) -> str:
+        return self._sub("lines_repaired")
+
     @property
     def archive(self) -> str:
         return self._sub("archive")

@@ -83,7 +83,9 @@ def refresh_warehouse(
         seen = {"clean_rows": clean.count(), "rejected_rows": rejected.count()}
         seen["raw_rows"] = seen["clean_rows"] + seen["rejected_rows"]
 
-    table_df = replace_fact_table(conform_fact(clean), layout.fact, table=table, database=database, buckets=buckets)
+    table_df = replace_fact_table(
+        conform_fact(clean), layout.fact, table=table, database=database, buckets=buckets, rows=int(seen["clean_rows"])
+    )
     # Counted from the written files (Parquet footers only).  An observation
     # below the write's shuffle could count a re-run map stage twice after an
     # executor loss; the zone counts above are taken in the write stage itself.

@@ -1,11 +1,16 @@
 """The warehouse fact table and its external copy.
 
-The fact table is a Parquet table at an explicit location, so its files
-outlive the session catalog, stored ordered by ``(order_id, product_id)``.
+The fact table lives at an explicit location, so it outlives the session and its
+catalog.  Each load is a Parquet table of its own in one of three places
+there, and a log beside them (``loads``) says which load is current and which was
+before it.  A load is written where neither of these lies and becomes current
+when its line is added to the log, so a reader always finds one whole load:
+:func:`read_fact_table` needs nothing but the location.
 
 Default layout: files hold ranges of ``(order_id, product_id)`` that do not
 overlap, each sorted, so an order with a large share of all lines is written and
 read by several tasks, and file statistics let filters on orders skip files.
+Their number follows the number of rows.
 
 Bucketed layout (``buckets=n``): rows rebalanced by ``order_id`` and written into ``n``
 buckets by ``order_id``, sorted within each bucket.  Jobs that group or
@@ -17,16 +22,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from basketlake.schemas import FACT_COLUMNS, FACT_SCHEMA
+from basketlake.sources.lake import read_dataset
 
 DEFAULT_DATABASE = "warehouse"
 DEFAULT_TABLE = "order_fact"
+ROWS_PER_FILE = 2_000_000
 
-
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+#: Lines of the log: the place of a load, its buckets (0 for none) and the number of the load before it, if kept.
+_LOADS_SCHEMA = "number long, place string, buckets int, before long"
+_PLACES = ("load-a", "load-b", "load-c")
 
 
 def create_database(spark: SparkSession, database: str = DEFAULT_DATABASE, location: str | None = None) -> None:
@@ -41,37 +49,92 @@ def _database_location(table_location: str, database: str) -> str:
     return f"{parent}/{database}.db"
 
 
+def _log_path(location: str) -> str:
+    return f"{location.rstrip('/')}/loads"
+
+
+def _load(spark: SparkSession, location: str, number: int | None = None) -> Row | None:
+    """The log's line of one load, by default the current one; None where there is none."""
+    loads = read_dataset(spark, _log_path(location), _LOADS_SCHEMA)
+    if loads is None:
+        return None
+    loads = loads if number is None else loads.where(F.col("number") == number)
+    return loads.orderBy(F.desc("number")).first()
+
+
+def _make_current(spark: SparkSession, location: str, load: tuple) -> None:
+    spark.createDataFrame([load], _LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(location))
+
+
+def read_fact_table(spark: SparkSession, location: str) -> DataFrame:
+    """The current load of the fact table at ``location``, whatever session wrote it."""
+    load = _load(spark, location)
+    if load is None:
+        raise ValueError(f"no fact table was loaded at {location}")
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{location.rstrip('/')}/{load.place}")
+
+
 def replace_fact_table(
     fact: DataFrame,
     location: str,
     table: str = DEFAULT_TABLE,
     database: str = DEFAULT_DATABASE,
     buckets: int | None = None,
+    rows: int | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Replace the fact table wholly with ``fact`` and return it as read back.
 
-    Each load writes a new folder under ``location`` and the table is switched
-    to it at the end, so a load that fails leaves the old table as it was.
-    Folders of earlier loads stay until the caller removes them.
-    An empty input leaves an existing, empty table with the fact schema.
-    ``buckets`` selects the bucketed layout (see the module notes).
+    A load that fails leaves the old table as it was.  The load before the
+    current one stays, for :func:`undo_fact_load`; the one before that is emptied.
+    Only one writer may load a location at a time.  An empty input leaves an
+    existing, empty table with the fact schema.  ``rows`` is the number of rows if
+    known; else they are counted.  ``buckets`` selects the bucketed layout (see the
+    module notes).
     """
     spark = fact.sparkSession
     create_database(spark, database, _database_location(location, database))
-    name = f"`{database}`.`{table}`"
-    load = uuid.uuid4().hex[:12]
-    loading = f"`{database}`.`{table}_{load}`"
-    n = int(buckets) if buckets else _partitions(spark)
-    rows = fact.select(*FACT_COLUMNS)
+    current = _load(spark, location)
+    before = _load(spark, location, current.before) if current and current.before is not None else None
+    taken = [load.place for load in (current, before) if load]
+    place = next(p for p in _PLACES if p not in taken)
+    path = f"{location.rstrip('/')}/{place}"
+    lines = fact.select(*FACT_COLUMNS)
     if buckets:
-        writer = rows.hint("rebalance", n, "order_id").write.bucketBy(n, "order_id").sortBy("order_id", "product_id")
+        writer = lines.hint("rebalance", int(buckets), "order_id").write
+        writer = writer.bucketBy(int(buckets), "order_id").sortBy("order_id", "product_id")
     else:
-        ranged = rows.repartitionByRange(n, "order_id", "product_id")
+        files = max(1, -(-(lines.count() if rows is None else rows) // rows_per_file))
+        ranged = lines.repartitionByRange(files, "order_id", "product_id")
         writer = ranged.sortWithinPartitions("order_id", "product_id").write
-    writer.format("parquet").option("path", f"{location.rstrip('/')}/load-{load}").saveAsTable(loading)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {loading} RENAME TO {name}")
-    return spark.table(name)
+    loading = f"`{database}`.`{table}_{uuid.uuid4().hex[:12]}`"
+    writer.mode("overwrite").format("parquet").option("path", path).saveAsTable(loading)
+    number = current.number + 1 if current else 1
+    _make_current(spark, location, (number, place, int(buckets or 0), current.number if current else None))
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+    spark.sql(f"ALTER TABLE {loading} RENAME TO `{database}`.`{table}`")
+    for other in set(_PLACES) - {place, current.place if current else place}:
+        older = f"{location.rstrip('/')}/{other}"
+        if read_dataset(spark, older, FACT_SCHEMA) is not None:
+            spark.createDataFrame([], FACT_SCHEMA).write.mode("overwrite").parquet(older)
+    return spark.table(f"`{database}`.`{table}`")
+
+
+def undo_fact_load(
+    spark: SparkSession, location: str, table: str = DEFAULT_TABLE, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Make the load before the current one current again and return it.
+
+    Fails, changing nothing, where no earlier load is kept: after one load, or
+    after another undo.
+    """
+    current = _load(spark, location)
+    before = _load(spark, location, current.before) if current and current.before is not None else None
+    if before is None:
+        raise ValueError(f"no earlier load of the fact table is kept at {location}")
+    _make_current(spark, location, (current.number + 1, before.place, before.buckets, None))
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+    return register_fact_table(spark, location, table, database)
 
 
 def register_fact_table(
@@ -81,18 +144,21 @@ def register_fact_table(
     database: str = DEFAULT_DATABASE,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Register existing fact-table files, the folder of one load, in this session's catalog.
+    """Register the current load at ``location`` in this session's catalog.
 
-    Pass ``buckets`` when the files were written with the bucketed layout.
+    ``location`` may also be a folder of fact-table files; pass ``buckets`` when
+    these were written with the bucketed layout.
     """
     create_database(spark, database, _database_location(location, database))
+    load = _load(spark, location)
+    path, buckets = (f"{location.rstrip('/')}/{load.place}", load.buckets) if load else (location, buckets)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
     clustering = (
         f"CLUSTERED BY (order_id) SORTED BY (order_id, product_id) INTO {int(buckets)} BUCKETS " if buckets else ""
     )
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({cols}) USING parquet "
-        f"{clustering}LOCATION '{location}'"
+        f"{clustering}LOCATION '{path}'"
     )
     return spark.table(f"`{database}`.`{table}`")
 

@@ -81,10 +81,10 @@ def _facts(spark, orders):
 
 
 def test_fact_files_do_not_overlap(spark, scratch_dir):
-    table = warehouse.replace_fact_table(_facts(spark, 5000), f"{scratch_dir}/fact", table="fact_ranges")
+    table = warehouse.replace_fact_table(_facts(spark, 5000), f"{scratch_dir}/fact", table="fact_ranges", rows_per_file=1000)
     files = table.groupBy(F.input_file_name()).agg(F.min("order_id").alias("low"), F.max("order_id").alias("high"))
     files = files.orderBy("low").collect()
-    assert len(files) > 1 and all(a.high < b.low for a, b in zip(files, files[1:]))
+    assert len(files) == 5 and all(a.high < b.low for a, b in zip(files, files[1:]))
 
 
 def test_failed_load_keeps_the_old_table(spark, scratch_dir):

@@ -5,13 +5,13 @@ from __future__ import annotations
 import os
 import shutil
 
-
+import pytest
 from pyspark.sql import functions as F
 
 from basketlake.operators import quality
 from basketlake.plans.layout import LakeLayout
 from basketlake.plans.warehouse_refresh import refresh_warehouse
-from basketlake.schemas import FACT_COLUMNS, RAW_SCHEMA
+from basketlake.schemas import FACT_COLUMNS, FACT_SCHEMA, RAW_SCHEMA
 from basketlake.sinks import reports, warehouse
 from basketlake.sources import lake
 from basketlake.streaming import ingest
@@ -37,6 +37,37 @@ def test_fact_table_replaced_not_appended(spark, sf0001, scratch_dir):
     assert warehouse.register_fact_table(spark, load, table="fact_rerun").count() == first
 
 
+def _loads_with_rows(spark, where):
+    """Rows of each load still stored at a location."""
+    places = [f"{where}/{name}" for name in sorted(os.listdir(where)) if name.startswith("load-")]
+    return [n for n in (spark.read.schema(FACT_SCHEMA).parquet(place).count() for place in places) if n]
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_a_later_session_finds_the_current_load_and_can_undo_it(spark, sf0001, scratch_dir, buckets):
+    fact, where = quality.conform_fact(quality.clean_rows(_raw(spark, sf0001))), f"{scratch_dir}/fact"
+    for rows in (10, 20, 30, 40):
+        warehouse.replace_fact_table(fact.limit(rows), where, table="fact_found", buckets=buckets)
+    later = spark.newSession()
+    assert warehouse.read_fact_table(later, where).count() == 40 and sorted(_loads_with_rows(spark, where)) == [30, 40]
+    broken = fact.withColumn("order_id", F.raise_error(F.lit("broken on purpose")).cast("int"))
+    with pytest.raises(Exception, match="broken on purpose"):
+        warehouse.replace_fact_table(broken, where, table="fact_found", buckets=buckets, rows=1)
+    assert warehouse.read_fact_table(later, where).count() == 40
+    assert warehouse.undo_fact_load(later, where, table="fact_found").count() == 30
+    with pytest.raises(ValueError, match="no earlier load"):
+        warehouse.undo_fact_load(later, where, table="fact_found")
+    assert warehouse.read_fact_table(later, where).count() == 30 == later.table("warehouse.fact_found").count()
+    assert warehouse.replace_fact_table(fact.limit(0), where, table="fact_found", buckets=buckets).count() == 0
+    assert warehouse.read_fact_table(later, where).count() == 0
+    assert warehouse.undo_fact_load(later, where, table="fact_found").count() == 30
+
+
+def test_a_location_without_loads(spark, scratch_dir):
+    with pytest.raises(ValueError, match="no fact table"):
+        warehouse.read_fact_table(spark, f"{scratch_dir}/none")
+
+
 def test_fact_files_are_sorted_by_order_and_product(spark, sf001, scratch_dir):
     from pyspark.sql import Window
 
@@ -55,8 +86,7 @@ def test_fact_files_are_sorted_by_order_and_product(spark, sf001, scratch_dir):
 def test_fact_table_is_bucketed_for_order_joins(spark, sf0001, scratch_dir):
     fact = quality.conform_fact(quality.clean_rows(_raw(spark, sf0001)))
     table = warehouse.replace_fact_table(fact, f"{scratch_dir}/fact", table="fact_buckets", buckets=4)
-    files = [f for f in os.listdir(f"{scratch_dir}/fact") if f.endswith(".parquet")]
-    assert len(files) <= 4
+    assert 0 < len(table.inputFiles()) <= 4
     per_order = table.groupBy("order_id").count()
     plan = per_order._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
