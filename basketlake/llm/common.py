@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.session import new_run_dir, read_table
 
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
+
 
 def fold(doc_id: Column, folds: int) -> Column:
     """Fold of a document: CRC-32 of its id as text, modulo ``folds`` (a NULL id counts as empty text)."""
@@ -25,6 +33,35 @@ def staged(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python in small portions meanwhile, so that a worker holds few at a time.
+
+    Holds for what runs inside, such as :func:`staged`; the session's own settings come back afterwards.
+    """
+    before = {key: spark.conf.get(key, None) for key in SMALL_BATCHES}
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def portions(texts: list[str | None], most: int, characters: int) -> Iterator[list[str | None]]:
+    """The texts in order, at most ``most`` and about so many ``characters`` at a time; a longer text is alone."""
+    begin = size = 0
+    for i, text in enumerate(texts):
+        length = len(text or "")
+        if i > begin and (i - begin == most or size + length > characters):
+            yield texts[begin:i]
+            begin, size = i, 0
+        size += length
+    if texts:
+        yield texts[begin:]
+
+
 def labelled_texts(
     documents: DataFrame, labels: DataFrame, label: str, max_rows: int, folds: int | None = None, held_out: int = 0
 ) -> DataFrame:

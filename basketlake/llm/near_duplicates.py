@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.llm.bag_minhash import mix, signatures
-from basketlake.llm.common import staged
+from basketlake.llm.common import portions, small_batches, staged
 from basketlake.llm.components import connected_components
 from basketlake.llm.spans import text_key
 
@@ -27,6 +27,8 @@ BANDS, BAND_ROWS = 24, 4
 SCREEN = 0.57
 #: A text's copies are met in this many parts, so that none is too large for a task.
 PARTS = 64
+#: Texts, and characters, whose signatures are made together.
+SIGNED_TOGETHER = (500, 1_000_000)
 #: Heads of a bucket grow by this factor each round, up to so many.
 GROWTH, MOST_HEADS = 16, 256
 
@@ -62,8 +64,7 @@ def _bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _sign(texts: pd.Series) -> pd.DataFrame:
     """Band keys of each text, and one byte of every number of its signature to estimate similarities."""
     bands, sketches = [], []
-    for i in range(0, len(texts), 500):
-        part = texts.iloc[i : i + 500].tolist()
+    for part in portions(texts.tolist(), *SIGNED_TOGETHER):
         number, shingle, count = _bags(part)
         signature = signatures(number, shingle, count, len(part), BANDS * BAND_ROWS).reshape(len(part), BANDS, BAND_ROWS)
         key = np.arange(BANDS, dtype=np.uint64)[None, :]
@@ -226,8 +227,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     the different texts it was found similar to.  Identical texts, empty ones
     included, share a class; NULL text counts as empty.
     """
-    keyed = _keyed(documents, "doc_id")
-    classes = staged(_classes(documents, keyed), "classes")
+    with small_batches(documents.sparkSession):
+        keyed = _keyed(documents, "doc_id")
+        classes = staged(_classes(documents, keyed), "classes")
     # One row per different text, so that a text with many copies is joined only once more.
     texts = keyed.groupBy("key").agg(F.min("doc_id").alias("first_id")).join(classes, "key", "left")
     texts = texts.withColumn("root", F.coalesce("root", "key"))
@@ -239,8 +241,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each class, with all its columns: a text of the class root, whichever copy comes first."""
-    keyed = _keyed(documents)
-    copies = staged(_classes(documents, keyed).where("key <> root").select(F.col("key").alias("copy_key")), "copies")
+    with small_batches(documents.sparkSession):
+        keyed = _keyed(documents)
+        copies = staged(_classes(documents, keyed).where("key <> root").select(F.col("key").alias("copy_key")), "copies")
     others = documents.withColumn("own_text_key", text_key(F.col("text")))
     others = others.join(copies, F.col("own_text_key") == F.col("copy_key"), "left_anti")
     return others.dropDuplicates(["own_text_key"]).select(*documents.columns)
