@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +28,8 @@ GROUP_CHARS = 16_000_000
 MAX_ROOM = 32
 
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Long runs of the characters that Unicode counts as white space.
+_LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 _PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -56,7 +59,18 @@ def load_encoding(path: str) -> tiktoken.Encoding:
 
 
 def document_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    ids = encoding.encode(text, allowed_special="all") if text else []
+    """Token ids of a text and the end of the document.
+
+    The encoder's pattern fails on very long runs of white space.  Such a run is one
+    piece, less its last character if a word follows, and is encoded as that.
+    """
+    ids, done, text = [], 0, text or ""
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoding.encode(text[done : run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        done = end
+    ids += encoding.encode(text[done:], allowed_special="all")
     return np.array([*ids, END_OF_DOCUMENT], dtype="<u4")
 
 

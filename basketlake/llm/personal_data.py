@@ -225,9 +225,9 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
 
     All columns stay; ``n_chars``, if there, becomes the new length of the text.
     """
-    discovered = _discovered(_scanned(documents)).withColumnRenamed("key", "masked_text_key")
+    discovered = _discovered(_scanned(documents)).select(F.col("key").alias("masked_text_key"), F.col("discovered").alias("masked_too"))
     keyed = documents.join(discovered, text_key(documents["text"]) == discovered["masked_text_key"], "left")
-    masked = keyed.withColumn("text", F.pandas_udf(_masked, "string")("text", "discovered"))
+    masked = keyed.withColumn("text", F.pandas_udf(_masked, "string")(documents["text"], "masked_too"))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         masked = masked.withColumn("n_chars", F.length("text").cast(kind))

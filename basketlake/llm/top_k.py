@@ -30,7 +30,7 @@ _NONE = np.iinfo(np.int64).min
 
 def _usable(vector: Column) -> Column:
     def finite(x: Column) -> Column:
-        return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < 2.0**50)
+        return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
     return vector.isNotNull() & F.forall(vector, finite)
 
@@ -44,7 +44,10 @@ def _blocks(vectors: DataFrame, scale: float) -> DataFrame:
             for size, same in batch.groupby(batch["vector"].map(len)):
                 for i in range(0, len(same), BLOCK_VECTORS):
                     part = same.iloc[i : i + BLOCK_VECTORS]
-                    numbers = np.floor(scale * np.stack(part["vector"].to_list()).astype(float)).astype("<i8")
+                    numbers = np.floor(scale * np.stack(part["vector"].to_list()).astype(float))
+                    if np.abs(numbers).max(initial=0.0) >= 2.0**63:
+                        raise OverflowError("a vector has a component too large to be a 64-bit whole number")
+                    numbers = numbers.astype("<i8")
                     ids = part["vec_id"].to_numpy("<i8").tobytes()
                     yield pd.DataFrame({"size": [size], "block": [block], "ids": [ids], "data": [numbers.tobytes()]})
                     block += 1
@@ -89,9 +92,12 @@ def _matrix(data: bytes, size: int) -> np.ndarray:
 
 
 def _partial_scores(queries: np.ndarray, data: np.ndarray) -> list[np.ndarray]:
-    """Inner products per slice of components, in the fastest type that holds them exactly."""
+    """Inner products per slice of components, in the fastest type that holds them exactly.
+
+    That is Python's integers for very large components; a score beyond 64 bits is an error further on.
+    """
     bound = float(np.abs(queries).max(initial=0)) * float(np.abs(data).max(initial=0)) * data.shape[1]
-    kind = np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else np.int64
+    kind = np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else np.int64 if bound < 2**63 else object
     cuts = np.linspace(0, data.shape[1], SLICES + 1).astype(int)
     return [queries[:, a:b].astype(kind) @ data[:, a:b].T.astype(kind) for a, b in zip(cuts, cuts[1:])]
 
@@ -155,9 +161,9 @@ def nearest(vectors: DataFrame, k: int = 20, every: int = 20, scale: float = 64.
 
     Components become ``floor(scale * x)``; queries are the rows whose ``vec_id``
     is divisible by ``every`` and candidates all rows but the query's own.  Ties
-    go to the smaller ``vec_id``.  Vectors that are NULL, empty or hold a NULL,
-    non-finite or astronomically large component take no part, and only vectors
-    of equal length meet.  A repeated row is a query and a candidate of its own.
+    go to the smaller ``vec_id``.  Vectors that are NULL, empty or hold a NULL
+    or non-finite component take no part, and only vectors of equal length meet.
+    Components and scores that do not fit 64 bits are errors.  A repeated row is a query and a candidate of its own.
     """
     blocks = staged(_blocks(vectors, scale), "vector_blocks")
     queries = staged(_query_blocks(blocks, every), "query_blocks")
