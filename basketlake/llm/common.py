@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,20 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def filled_slots(slots: DataFrame, size: int) -> np.ndarray:
+    """Which of ``size`` slots occur in the only column of ``slots``; the driver gets a bit for each, whatever the rows."""
+    slot = F.col(slots.columns[0]) + 1
+    bitmaps = slots.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
+    filled = np.zeros(size, dtype=bool)
+    for row in bitmaps.collect():
+        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
+        part = filled[(row.bucket - 1) * len(bits) : row.bucket * len(bits)]
+        part[:] = bits[: len(part)]
+    return filled
+
+
 def portions(texts: list[str | None], most: int, characters: int) -> Iterator[list[str | None]]:
     """The texts in order, at most ``most`` and about so many ``characters`` at a time; a longer text is alone."""
     begin = size = 0

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.llm.bag_minhash import mix, signatures
-from basketlake.llm.common import portions, small_batches, staged
+from basketlake.llm.common import filled_slots, portions, small_batches, staged
 from basketlake.llm.components import connected_components
 from basketlake.llm.spans import text_key
 
@@ -27,6 +27,8 @@ BANDS, BAND_ROWS = 24, 4
 SCREEN = 0.57
 #: A text's copies are met in this many parts, so that none is too large for a task.
 PARTS = 64
+#: Slots of the table that tells which texts may have to be compared.
+SLOTS = 1 << 24
 #: Texts, and characters, whose signatures are made together.
 SIGNED_TOGETHER = (500, 1_000_000)
 #: Heads of a bucket grow by this factor each round, up to so many.
@@ -134,7 +136,8 @@ def with_heads(buckets: DataFrame, parts: int) -> DataFrame:
 
 def candidate_pairs(headed: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of each text with the heads of its buckets that are in other classes."""
-    pairs = headed.select("text", "root", F.explode("heads").alias("head")).where("root <> head.root")
+    others = F.filter("heads", lambda head: head["root"] != F.col("root"))
+    pairs = headed.select("text", F.explode(others).alias("head"))
     a, b = F.least("text", "head.text"), F.greatest("text", "head.text")
     return pairs.select(a.alias("a"), b.alias("b")).distinct()
 
@@ -155,6 +158,16 @@ def similar_pairs(documents: DataFrame, numbers: DataFrame, pairs: DataFrame) ->
     texts = documents.select(
         text_key(F.col("text")).alias("key"), "text", F.pmod(F.spark_partition_id(), F.lit(PARTS)).alias("part")
     )
+    # A table of fixed size rules out most other texts before any text is moved.
+    slot = F.pmod(F.xxhash64("key"), F.lit(SLOTS)).alias("slot")
+    filled = np.packbits(filled_slots(wanted.select(F.col("wanted").alias("key")).select(slot), SLOTS))
+
+    @F.pandas_udf("boolean")
+    def possible(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy(np.int64)
+        return pd.Series(filled[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1, dtype=bool)
+
+    texts = texts.where(possible(slot))
     parts = wanted.select("wanted", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("met"))
     met = (F.col("key") == F.col("wanted")) & (F.col("part") == F.col("met"))
     texts = texts.join(parts, met, "left_semi").dropDuplicates(["key"])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from basketlake.llm.bag_minhash import mix
-from basketlake.llm.common import staged
+from basketlake.llm.common import filled_slots, staged
 
 MIN_COUNT, LONGEST, BEST = 30, 4, 2000
 SHARDS = 2
@@ -131,15 +131,8 @@ def _frequent_slots(counts: DataFrame, shift: int = 0) -> np.ndarray:
 
     ``shift`` leaves out so many low bits of the key, which gives other slots.
     """
-    slot = F.shiftrightunsigned("key", shift).bitwiseAND(F.lit(SLOTS - 1).cast("long")) + 1
-    bitmaps = counts.where(F.col("found") >= MIN_COUNT).groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
-    )
-    filled = np.zeros(SLOTS, dtype=bool)
-    for row in bitmaps.collect():
-        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-        filled[(row.bucket - 1) * len(bits) : row.bucket * len(bits)] = bits
-    return filled
+    slot = F.shiftrightunsigned("key", shift).bitwiseAND(F.lit(SLOTS - 1).cast("long"))
+    return filled_slots(counts.where(F.col("found") >= MIN_COUNT).select(slot.alias("slot")), SLOTS)
 
 
 def _find_frequent(shards: DataFrame) -> tuple[np.ndarray, np.ndarray]:
