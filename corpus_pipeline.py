@@ -7,33 +7,59 @@ the last returns the pieces of the packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.llm import decontamination, near_duplicates, packing, personal_data, quality
-from basketlake.llm.common import documents_table, staged
+from basketlake.llm.common import documents_table, small_batches, staged
 from basketlake.session import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def written(stage: Stage) -> Stage:
+    """The stage with its result written to a folder of its own, texts being handed to Python in small batches.
+
+    So the memory of the executors does not grow from stage to stage, and a lost
+    one never repeats an earlier stage.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        with small_batches(spark):
+            return staged(stage(spark, docs, tables_dir), stage.__name__)
+
+    return run_stage
+
+
+@written
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     return quality.keep_good(docs, read_table(spark, tables_dir, "labels"))
 
 
+@written
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each class of near copies."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
+@written
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold benchmark items."""
     return decontamination.drop_leaks(docs, read_table(spark, tables_dir, "benchmark"))
 
 
+@written
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
     return personal_data.mask_personal_data(docs)
 
 
+@written
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of one length."""
     return packing.pack_documents(docs)
@@ -49,8 +75,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table, writing each result before the next stage reads it."""
+    """Apply all stages to the documents table; each writes its result before the next reads it."""
     docs = documents_table(spark, tables_dir)
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, tables_dir), name)
+    for _, stage in STAGES:
+        docs = stage(spark, docs, tables_dir)
     return docs
