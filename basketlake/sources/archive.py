@@ -1,6 +1,6 @@
 """Audit archive of landed documents, kept verbatim and grouped by batch stamp.
 
-Documents are stored as JSON Lines partitioned by ``batch_id``, the
+Documents are stored as Parquet partitioned by ``batch_id``, the
 ``yyyyMMdd_HHmmss`` stamp of their file name; the body is one string field,
 so the text (white space, indentation, non-ASCII, unknown fields, invalid
 JSON) reads back character for character.
