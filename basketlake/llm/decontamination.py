@@ -24,6 +24,8 @@ ITEMS_PER_PASS = 200
 #: Longest benchmark passage compared as one; longer items are cut evenly.
 PASSAGE_WORDS = 48
 STEP = 8
+#: Words of all texts that are compared at once; their latent vectors take a few hundred bytes a word.
+PORTION_WORDS = 100_000
 #: Words of a document compared at once, for benchmark passages of at most so many words.
 WINDOWS = ((4 * STEP, 3 * STEP), (8 * STEP, PASSAGE_WORDS))
 DIMENSIONS = 256
@@ -81,7 +83,7 @@ def _in_steps(passages: Passages, texts: pd.Series) -> Iterator[tuple[int, np.nd
         numbers = np.frombuffer(text, np.int32)
         parts.append(np.pad(numbers, (0, -len(numbers) % STEP + WINDOWS[-1][0] - STEP), constant_values=blank))
         size += len(numbers)
-        if size > 500_000 or i == len(texts) - 1:
+        if size > PORTION_WORDS or i == len(texts) - 1:
             rows = np.concatenate(parts).reshape(-1, STEP)
             yield first, rows, np.repeat(np.arange(len(parts)), [len(p) // STEP for p in parts])
             parts, size, first = [], 0, i + 1
