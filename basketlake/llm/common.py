@@ -35,13 +35,16 @@ def staged(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
 
 
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
+def small_batches(spark: SparkSession, broadcasts: bool = True) -> Iterator[None]:
     """Hand texts to Python in small portions meanwhile, so that a worker holds few at a time.
 
-    Holds for what runs inside, such as :func:`staged`; the session's own settings come back afterwards.
+    Without ``broadcasts``, joins do not send small tables to every executor of their
+    own accord: a job of very many joins would fill the executors with them.  Holds for
+    what runs inside, such as :func:`staged`; the session's own settings come back afterwards.
     """
-    before = {key: spark.conf.get(key, None) for key in SMALL_BATCHES}
-    for key, value in SMALL_BATCHES.items():
+    settings = SMALL_BATCHES if broadcasts else SMALL_BATCHES | {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield

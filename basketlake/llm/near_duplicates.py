@@ -240,7 +240,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     the different texts it was found similar to.  Identical texts, empty ones
     included, share a class; NULL text counts as empty.
     """
-    with small_batches(documents.sparkSession):
+    with small_batches(documents.sparkSession, broadcasts=False):
         keyed = _keyed(documents, "doc_id")
         classes = staged(_classes(documents, keyed), "classes")
     # One row per different text, so that a text with many copies is joined only once more.
@@ -254,7 +254,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each class, with all its columns: a text of the class root, whichever copy comes first."""
-    with small_batches(documents.sparkSession):
+    with small_batches(documents.sparkSession, broadcasts=False):
         keyed = _keyed(documents)
         copies = staged(_classes(documents, keyed).where("key <> root").select(F.col("key").alias("copy_key")), "copies")
     others = documents.withColumn("own_text_key", text_key(F.col("text")))
