@@ -1,17 +1,21 @@
 """Near-duplicate documents by the weighted Jaccard similarity of their five-word shingles.
 
-Signatures are cut into bands, and texts sharing a band are candidates.  They
-are compared by their whole shingles, the most central ones first, and linked
-texts form classes.  Texts already in one class need no comparison.
+Signatures are cut into bands, and texts sharing a band are candidates.  First
+the most central text of every band is compared with the others.  Linked texts
+form classes, and the texts of a band that are still in different classes are
+then compared with each other in blocks, by their whole shingles.  So a large
+family never becomes a table of pairs.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.llm.bag_minhash import mix, signatures
@@ -31,8 +35,8 @@ PARTS = 64
 SLOTS = 1 << 24
 #: Texts, and characters, whose signatures are made together.
 SIGNED_TOGETHER = (500, 1_000_000)
-#: Heads of a bucket grow by this factor each round, up to so many.
-GROWTH, MOST_HEADS = 16, 256
+#: Texts of a bucket whose signatures are compared in one block, and bytes of shingles in one.
+BLOCK_TEXTS, BLOCK_BYTES = 2048, 4 << 20
 
 
 def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,37 +113,116 @@ def _overlap(first: pd.Series, second: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
-def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """``bucket, text, weight, root`` for the buckets of several texts, from rows ``bucket, text``.
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    """The bucket of each block, and the columns of its members; binary ones as arrays of bytes."""
+    for batch in batches:
+        members = batch.column("members")
+        rows = members.flatten()
+        columns = {}
+        for field, values in zip(rows.type, rows.flatten()):
+            if pa.types.is_list(values.type):
+                columns[field.name] = values.flatten().to_numpy().reshape(len(values), -1)
+            else:
+                columns[field.name] = values.to_numpy(zero_copy_only=False)
+        ends = np.cumsum(members.value_lengths().to_numpy())
+        for bucket, begin, end in zip(batch.column("bucket").to_pylist(), np.r_[0, ends[:-1]], ends):
+            yield bucket, {name: values[begin:end] for name, values in columns.items()}
+
+
+def _record(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({name: pa.array(values, pa.int64()) for name, values in columns.items()})
 
-    ``weight`` adds up the sizes of a text's buckets.  Copies changed in different
-    places share more buckets with their original than with each other, so the
-    original weighs most.  Every text starts as the ``root`` of its own class.
+
+def _close_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of a block whose signatures allow a link to a text of another class.
+
+    Of the buckets that two texts share, only the first one counts for them.
     """
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = staged(buckets.join(sizes, "bucket"), "shared")
-    weights = shared.groupBy("text").agg(F.sum("size").alias("weight"))
-    return staged(shared.join(weights, "text").select("bucket", "text", "weight", F.col("text").alias("root")), "buckets")
+    buckets, texts, roots = [], [], []
+    for bucket, block in _members(batches):
+        root, bands = block["root"], block["bands"]
+        sketch = np.frombuffer(b"".join(block["sketch"]), np.uint8).reshape(len(root), -1)
+        close = np.zeros(len(root), dtype=bool)
+        rows = max(1, 80_000 // len(root))
+        for i in range(0, len(root), rows):
+            agree = (sketch[i : i + rows, None] == sketch).mean(axis=2)
+            a, b = np.nonzero((agree >= SCREEN) & (root[i : i + rows, None] != root))
+            shared = (bands[i + a] == bands[b]).argmax(axis=1)
+            close[i + a[bands[b, shared] == bucket]] = True
+        buckets.append(np.full(close.sum(), bucket))
+        texts.append(block["text"][close])
+        roots.append(root[close])
+        if len(texts) == 1000:
+            yield _record(bucket=np.concatenate(buckets), text=np.concatenate(texts), root=np.concatenate(roots))
+            buckets, texts, roots = [], [], []
+    if texts:
+        yield _record(bucket=np.concatenate(buckets), text=np.concatenate(texts), root=np.concatenate(roots))
+
+
+def links_between(root: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Positions of similar texts that join the classes ``root``, from the texts' shingle sets.
+
+    Classes that a link has joined count as one from then on, so there are fewer links than texts.
+    """
+    root = root.copy()
+    lengths = np.fromiter(map(len, sets), np.int64, len(sets))
+    starts = np.cumsum(lengths) - lengths
+    shingles, place = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(shingles), dtype=bool)
+    _, kind, size = np.unique(root, return_inverse=True, return_counts=True)
+    # Each text outside the largest class meets all others, so that one's texts need not meet each other.
+    for a in np.flatnonzero(kind != size.argmax()):
+        if (root == root[a]).all():
+            return
+        own = place[starts[a] : starts[a] + lengths[a]]
+        marked[own] = True
+        both = np.add.reduceat(marked[place], starts, dtype=np.int64)
+        marked[own] = False
+        for b in np.flatnonzero(both >= SIMILARITY * (lengths + lengths[a] - both)):
+            if root[a] != root[b]:
+                yield a, b
+                root[root == root[b]] = root[a]
+
+
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Similar texts of different classes in each block."""
+    for _, block in _members(batches):
+        order = np.argsort(block["text"])
+        text, sets = block["text"][order], [np.frombuffer(block["shingles"][i], np.uint32) for i in order]
+        found = np.array(list(links_between(block["root"][order], sets)), dtype=np.int64).reshape(-1, 2)
+        if len(found):
+            yield _record(a=text[found].min(axis=1), b=text[found].max(axis=1))
+
+
+def in_blocks(rows: DataFrame, parts: DataFrame, *columns: str) -> DataFrame:
+    """``bucket, members`` for every two parts of a bucket, so that any two of its texts meet in a block.
+
+    ``parts`` holds the number of ``parts`` of each bucket to cut, most of them
+    one; buckets it lacks are left out.  ``members`` are the rows' ``columns``.
+    """
+    own = F.pmod(F.xxhash64("text"), F.col("parts"))
+    rows = rows.join(parts, "bucket").withColumn("own", own)
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    block = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    return rows.groupBy("bucket", *block).agg(F.collect_list(F.struct(*columns)).alias("members")).select("bucket", "members")
 
 
-def with_heads(buckets: DataFrame, parts: int) -> DataFrame:
-    """The rows of buckets that hold several classes, with the bucket's ``heads``: the heaviest text of each part."""
-    part = F.pmod(F.xxhash64("text", F.lit(parts)), F.lit(parts)).alias("part")
-    heads = buckets.groupBy("bucket", part).agg(
-        F.max(F.struct("weight", "text", "root")).alias("head"), F.min("root").alias("low"), F.max("root").alias("high")
-    )
-    heads = heads.groupBy("bucket").agg(
-        F.collect_list(F.struct("head.text", "head.root")).alias("heads"), F.min("low").alias("low"), F.max("high").alias("high")
-    )
-    return buckets.join(heads.where("low < high").select("bucket", "heads"), "bucket")
+def _parts(amount: Column, most: int) -> Column:
+    return F.ceil(amount / most).cast("long").alias("parts")
+
 
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """``bucket, text, head`` for the buckets of several texts, from rows ``bucket, text``.
 
-def candidate_pairs(headed: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of each text with the heads of its buckets that are in other classes."""
-    others = F.filter("heads", lambda head: head["root"] != F.col("root"))
-    pairs = headed.select("text", F.explode(others).alias("head"))
-    a, b = F.least("text", "head.text"), F.greatest("text", "head.text")
-    return pairs.select(a.alias("a"), b.alias("b")).distinct()
+    The head of a bucket is its text with the largest buckets in all.  Copies
+    changed in different places share more buckets with their original than with
+    each other, so the original leads most of them.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = staged(buckets.join(sizes, "bucket"), "shared")
+    weights = shared.groupBy("text").agg(F.sum("size").alias("weight"))
+    weighed = shared.join(weights, "text").groupBy("bucket").agg(F.max(F.struct("weight", "text")).alias("top"))
+    return staged(shared.join(weighed, "bucket").select("bucket", "text", F.col("top.text").alias("head")), "buckets")
 
 
 def screened_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -150,13 +233,13 @@ def screened_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(estimate >= SCREEN).select("a", "b")
 
 
-def similar_pairs(documents: DataFrame, numbers: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose texts reach the similarity; ``numbers`` holds the ``key`` of each number ``text``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct()
-    wanted = staged(wanted.join(numbers, "text").select(F.col("key").alias("wanted"), F.col("text").alias("number")), "wanted")
+def shingle_sets(documents: DataFrame, numbers: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``text, shingles`` for the ``wanted`` texts; ``numbers`` holds the ``key`` of each number ``text``."""
+    wanted = staged(wanted.join(numbers, "text").select(F.col("key").alias("wanted"), "text"), "wanted")
     # A text may have very many copies: they are met in several parts, and copies dropped in each.
     texts = documents.select(
-        text_key(F.col("text")).alias("key"), "text", F.pmod(F.spark_partition_id(), F.lit(PARTS)).alias("part")
+        text_key(F.col("text")).alias("key"), F.col("text").alias("words"),
+        F.pmod(F.spark_partition_id(), F.lit(PARTS)).alias("part"),
     )
     # A table of fixed size rules out most other texts before any text is moved.
     slot = F.pmod(F.xxhash64("key"), F.lit(SLOTS)).alias("slot")
@@ -171,44 +254,48 @@ def similar_pairs(documents: DataFrame, numbers: DataFrame, pairs: DataFrame) ->
     parts = wanted.select("wanted", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("met"))
     met = (F.col("key") == F.col("wanted")) & (F.col("part") == F.col("met"))
     texts = texts.join(parts, met, "left_semi").dropDuplicates(["key"])
-    sets = staged(texts.select("key", F.pandas_udf(_shingle_sets, "binary")("text").alias("shingles")), "shingles")
-    sets = sets.join(wanted, F.col("key") == F.col("wanted"))
-    first = sets.select(F.col("number").alias("a"), F.col("shingles").alias("first"))
-    second = sets.select(F.col("number").alias("b"), F.col("shingles").alias("second"))
+    sets = staged(texts.select("key", F.pandas_udf(_shingle_sets, "binary")("words").alias("shingles")), "shingles")
+    return sets.join(wanted, F.col("key") == F.col("wanted")).select("text", "shingles")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose texts reach the similarity, from their shingle sets."""
+    first = sets.select(F.col("text").alias("a"), F.col("shingles").alias("first"))
+    second = sets.select(F.col("text").alias("b"), F.col("shingles").alias("second"))
     overlap = F.pandas_udf(_overlap, "double")("first", "second")
-    both = pairs.join(first, "a").join(second, "b")
-    return both.select("a", "b", overlap.alias("similarity")).where(F.col("similarity") >= SIMILARITY)
+    return pairs.join(first, "a").join(second, "b").where(overlap >= SIMILARITY).select("a", "b")
 
 
 def _links(documents: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Similar pairs ``a, b`` and the classes ``vertex, root`` they form, from rows ``text, key, bands, sketch``.
 
-    Each round compares the heads of every bucket with its texts of other
-    classes, and then takes the heads out.  It ends when no bucket holds texts of
-    different classes, so every two texts that share a band were compared or are
-    in one class.  One head joins most buckets; the others get more each round.
+    Afterwards every two texts that share a band were compared or are in one class.
     """
-    numbers, sketches = texts.select("text", "key"), texts.select("text", "sketch")
-    buckets = shared_buckets(texts.select(F.explode("bands").alias("bucket"), "text"))
-    links = documents.sparkSession.createDataFrame([], "a long, b long")
-    classes = links.select(F.col("a").alias("vertex"), F.col("b").alias("root"))
-    parts = 1
-    while True:
-        headed = with_heads(buckets, parts)
-        pairs = staged(candidate_pairs(headed), "candidates")
-        if pairs.isEmpty():
-            return links, classes
-        pairs = staged(screened_pairs(pairs, sketches), "pairs")
-        if not pairs.isEmpty():
-            found = staged(similar_pairs(documents, numbers, pairs).select("a", "b"), "links")
-            if not found.isEmpty():
-                links = links.union(found)
-                classes = connected_components(links)
-        rest = headed.where(~F.array_contains("heads.text", F.col("text"))).select("bucket", "text", "weight")
-        roots = classes.withColumnRenamed("vertex", "text")
-        rest = rest.join(roots, "text", "left").withColumn("root", F.coalesce("root", "text"))
-        buckets = staged(rest.select("bucket", "text", "weight", "root"), "buckets")
-        parts = min(parts * GROWTH, MOST_HEADS)
+    numbers = texts.select("text", "key")
+    buckets = shared_buckets(texts.select(F.explode("bands").alias("bucket"), "text")).where("text <> head")
+    pairs = buckets.select(F.least("text", "head").alias("a"), F.greatest("text", "head").alias("b")).distinct()
+    pairs = staged(screened_pairs(pairs, texts.select("text", "sketch")), "pairs")
+    sets = shingle_sets(documents, numbers, pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct())
+    links = staged(similar_pairs(pairs, sets), "links")
+    classes = connected_components(links)
+
+    roots = classes.withColumnRenamed("vertex", "text")
+    rest = buckets.select("bucket", "text").join(roots, "text", "left").withColumn("root", F.coalesce("root", "text"))
+    rest = staged(rest.select("bucket", "text", "root"), "rest")
+    mixed = rest.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    mixed = mixed.where("low < high").select("bucket", _parts(F.col("n"), BLOCK_TEXTS))
+    signed = rest.join(texts.select("text", "bands", "sketch"), "text")
+    close = in_blocks(signed, mixed, "text", "root", "bands", "sketch")
+    close = staged(close.mapInArrow(_close_members, "bucket long, text long, root long").distinct(), "close")
+
+    sets = staged(shingle_sets(documents, numbers, close.select("text").distinct()), "close_shingles")
+    sizes = close.join(sets.select("text", F.length("shingles").alias("bytes")), "text")
+    sizes = sizes.groupBy("bucket").agg(_parts(F.sum("bytes"), BLOCK_BYTES))
+    blocks = in_blocks(close.join(sets, "text"), sizes, "text", "root", "shingles")
+    more = staged(blocks.mapInArrow(_block_links, "a long, b long").distinct(), "more_links")
+    if not more.isEmpty():
+        classes = connected_components(more.union(classes.select("vertex", "root")))
+    return links.union(more), classes
 
 
 def _classes(documents: DataFrame, keyed: DataFrame) -> DataFrame:
