@@ -30,7 +30,8 @@ PORTION_WORDS = 100_000
 WINDOWS = ((4 * STEP, 3 * STEP), (8 * STEP, PASSAGE_WORDS))
 DIMENSIONS = 256
 MIN_COSINE = 0.3
-#: Share of a passage's words found in order: enough by itself, and where its rarest words are all there.
+#: Share of a passage's words found in order: enough by itself, and where one of its rarest words is there.
+#: Unrelated texts reach 0.47 by their common words alone.
 SAME, REWORDED = 0.75, 0.5
 RAREST = 3
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -222,7 +223,7 @@ def _finder(passages: Passages) -> Callable[[pd.Series], pd.Series]:
                     a, p = near[j : j + 20_000], which[j : j + 20_000]
                     here = rows[a[:, None] + np.arange(width)].reshape(len(a), window)
                     found = [(here == passages.telling[p, k][:, None]).any(axis=1) for k in range(RAREST)]
-                    wanted_share = np.where(np.all(found, axis=0), REWORDED, SAME)
+                    wanted_share = np.where(np.any(found, axis=0), REWORDED, SAME)
                     # No more words can be in order than the window has of the passage's.
                     shared = (has[p[:, None], here >> 3] >> (here & 7).astype(np.uint8) & 1).sum(axis=1)
                     for c in np.flatnonzero(shared >= wanted_share * lengths[p]):
@@ -295,7 +296,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+    """The documents that hold no benchmark item, with all their columns; NULL and empty texts stay."""
     for search in leak_searches(documents, benchmark):
         documents = documents.where(F.size(search.find(search.numbers("text"))) == 0)
     return documents
