@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,22 +17,61 @@ SMALL_BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
+#: Folders to remove at the end of each :func:`working_tables` that runs, the innermost last.
+_working: ContextVar[tuple[list[str], ...]] = ContextVar("working", default=())
+
 
 def fold(doc_id: Column, folds: int) -> Column:
     """Fold of a document: CRC-32 of its id as text, modulo ``folds`` (a NULL id counts as empty text)."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % F.lit(folds)
 
 
-def staged(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+def staged(df: DataFrame, name: str, partition_by: str | None = None, lasting: bool = False) -> DataFrame:
     """``df`` written to a fresh folder every executor can reach, and read back.
 
     Later steps then start from the written rows, so a lost executor never
     repeats the work before this point, and row numbers given before it stay.
+    At the end of :func:`working_tables` the folder goes; a ``lasting`` one stays until the next outer end, if any.
     """
     spark: SparkSession = df.sparkSession
-    path = f"{new_run_dir(spark, 'text')}/{name}"
-    df.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = new_run_dir(spark, "text")
+    working = _working.get()[:-1] if lasting else _working.get()
+    if working:
+        working[-1].append(folder)
+    df.write.parquet(f"{folder}/{name}", partitionBy=partition_by)
+    return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`staged` made, in whichever store it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`staged` writes meanwhile, but for the lasting ones.
+
+    What is read after the block must rest on lasting tables alone.
+    """
+    folders: list[str] = []
+    token = _working.set((*_working.get(), folders))
+    try:
+        yield
+    finally:
+        _working.reset(token)
+        for folder in folders:
+            _remove(spark, folder)
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Hand texts to Python in small portions from now on, where the session does not say how many at a time.
+
+    For results that are written later, by the caller: Spark reads these settings only then.
+    """
+    for key, value in SMALL_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 @contextmanager

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.llm.bag_minhash import mix, signatures
-from basketlake.llm.common import filled_slots, portions, small_batches, staged
+from basketlake.llm.common import filled_slots, portions, small_batches, staged, working_tables
 from basketlake.llm.components import connected_components
 from basketlake.llm.spans import text_key
 
@@ -313,10 +313,10 @@ def _classes(documents: DataFrame, keyed: DataFrame) -> DataFrame:
     return linked.join(roots, "root").select("key", F.col("root_key").alias("root"), "links")
 
 
-def _keyed(documents: DataFrame, *columns: str) -> DataFrame:
+def _keyed(documents: DataFrame, *columns: str, lasting: bool = False) -> DataFrame:
     signed = F.pandas_udf(_sign, "bands array<long>, sketch binary")("text")
     keyed = documents.select(*columns, text_key(F.col("text")).alias("key"), signed.alias("signed"))
-    return staged(keyed.select(*columns, "key", "signed.*"), "signatures")
+    return staged(keyed.select(*columns, "key", "signed.*"), "signatures", lasting=lasting)
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -327,23 +327,31 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     the different texts it was found similar to.  Identical texts, empty ones
     included, share a class; NULL text counts as empty.
     """
-    with small_batches(documents.sparkSession, broadcasts=False):
-        keyed = _keyed(documents, "doc_id")
-        classes = staged(_classes(documents, keyed), "classes")
-    # One row per different text, so that a text with many copies is joined only once more.
-    texts = keyed.groupBy("key").agg(F.min("doc_id").alias("first_id")).join(classes, "key", "left")
-    texts = texts.withColumn("root", F.coalesce("root", "key"))
-    smallest = staged(texts.groupBy("root").agg(F.min("first_id").alias("class_id")), "class_ids")
-    named = staged(texts.select("key", "root", F.coalesce("links", F.lit(0)).alias("links")), "texts")
-    named = staged(named.join(smallest, "root").select("key", "class_id", "links"), "named")
+    spark = documents.sparkSession
+    with working_tables(spark):
+        with small_batches(spark, broadcasts=False):
+            keyed = _keyed(documents, "doc_id", lasting=True)
+            classes = staged(_classes(documents, keyed), "classes")
+        # One row per different text, so that a text with many copies is joined only once more.
+        texts = keyed.groupBy("key").agg(F.min("doc_id").alias("first_id")).join(classes, "key", "left")
+        texts = texts.withColumn("root", F.coalesce("root", "key"))
+        smallest = staged(texts.groupBy("root").agg(F.min("first_id").alias("class_id")), "class_ids")
+        named = staged(texts.select("key", "root", F.coalesce("links", F.lit(0)).alias("links")), "texts")
+        named = staged(named.join(smallest, "root").select("key", "class_id", "links"), "named", lasting=True)
     return keyed.select("doc_id", "key").join(named, "key").select("doc_id", "class_id", "links")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each class, with all its columns: a text of the class root, whichever copy comes first."""
-    with small_batches(documents.sparkSession, broadcasts=False):
-        keyed = _keyed(documents)
-        copies = staged(_classes(documents, keyed).where("key <> root").select(F.col("key").alias("copy_key")), "copies")
+    """One document of each class, with all its columns: a text of the class root.
+
+    Of several copies, the one with the lowest hash stays, so reading the result again gives the same.
+    """
+    spark = documents.sparkSession
+    with working_tables(spark), small_batches(spark, broadcasts=False):
+        copies = _classes(documents, _keyed(documents)).where("key <> root").select(F.col("key").alias("copy_key"))
+        copies = staged(copies, "copies", lasting=True)
     others = documents.withColumn("own_text_key", text_key(F.col("text")))
     others = others.join(copies, F.col("own_text_key") == F.col("copy_key"), "left_anti")
-    return others.dropDuplicates(["own_text_key"]).select(*documents.columns)
+    row = F.struct(*documents.columns)
+    chosen = others.groupBy("own_text_key").agg(F.min_by(row, F.xxhash64(*documents.columns)).alias("row"))
+    return chosen.select("row.*")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import corpus_pipeline
+from basketlake.llm.near_duplicates import near_duplicate_classes
+from basketlake.session import lake_root
 from tests.llm.conftest import prose
 
 
@@ -31,3 +35,20 @@ def test_stages_drop_bad_copied_and_leaked_documents(spark, documents_of, odd_te
 
 def test_no_documents(spark, documents_of, scratch_dir):
     assert corpus_pipeline.run(spark, tables(spark, documents_of([]), scratch_dir)).collect() == []
+
+
+def written_tables(spark):
+    """Folders under the lake root that hold a finished table."""
+    return {folder for folder, _, files in os.walk(lake_root(spark)) if "_SUCCESS" in files}
+
+
+def test_working_tables_go_when_they_are_no_longer_needed(spark, documents_of, scratch_dir):
+    documents = documents_of([(1, prose(1, 60)), (2, prose(1, 60) + " more"), (3, prose(3, 60))])
+    before = written_tables(spark)
+    classes = near_duplicate_classes(documents)
+    assert {os.path.basename(f) for f in written_tables(spark) - before} == {"signatures", "named"}
+    assert {(r.doc_id, r.class_id) for r in classes.collect()} == {(1, 1), (2, 1), (3, 3)}
+    before = written_tables(spark)
+    packed = corpus_pipeline.run(spark, tables(spark, documents, scratch_dir))
+    assert {os.path.basename(f) for f in written_tables(spark) - before} == {"packing"}
+    packed.collect()
