@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlake.operators import analytics, audit, basket, customers, offers, profiling, quality, relanded, trends
+from basketlake.operators import analytics, audit, basket, customers, groups, offers, profiling, quality, relanded, trends
 from basketlake.plans import daily_run, dashboard, profile_run, repair_run, warehouse_refresh
 from basketlake.plans.layout import LakeLayout
 from basketlake.schemas import BATCHES_SCHEMA, FACT_SCHEMA, PAYLOAD_ROW_SCHEMA, RAW_SCHEMA
@@ -89,6 +89,11 @@ def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_profiles(_fact(spark, tables_dir))
 
 
+def customer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers in four groups by how they shop, for rewards and offers."""
+    return groups.customer_groups(_fact(spark, tables_dir))
+
+
 def bundle_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products bought together in at least one basket in a hundred, with support, confidence and lift."""
     return customers.bundle_rules(_fact(spark, tables_dir))
