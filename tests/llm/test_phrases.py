@@ -73,5 +73,12 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
     assert len(portions) > 20 and [t for p in portions for t in p if t != b"\xff"] == whole == [b"ab", b"c", b"d", b"e"] * 50
 
 
+def test_scoring_broadcasts_no_copied_counts(spark, capsys):
+    counts = spark.createDataFrame([("en", "a", 1, 50), ("en", "b", 1, 40), ("en", "a b", 2, 30)], "lang string, phrase string, words int, found long")
+    phrases.score_phrases(counts).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_text(spark):
     assert phrases.best_phrases(spark.createDataFrame([], SCHEMA)).collect() == []
