@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,9 +68,12 @@ def bundle_rules(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     least = max(1, -int(-baskets * min_share // 1))
     frequent = lines.groupBy("product_name").agg(F.count("*").alias("n")).where(F.col("n") >= least)
     bought = lines.join(frequent.select("product_name"), "product_name", "left_semi")
-    items = bought.groupBy("order_id").agg(F.collect_list("product_name").alias("items"))
+    # The search reads the baskets several times, and the rules read the bundles found twice.
+    items = bought.groupBy("order_id").agg(F.collect_list("product_name").alias("items")).persist(StorageLevel.DISK_ONLY)
     held = items.count()
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(held, 1)), minConfidence=0.0).fit(items)
+    model.freqItemsets.persist().count()
+    items.unpersist()
     rules = model.associationRules
     share = F.lit(float(held) / max(baskets, 1))
     orders = F.round(F.col("support") * held).cast("bigint")

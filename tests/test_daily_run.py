@@ -63,3 +63,10 @@ def test_bundles_match_a_count_of_every_set(spark, share):
 
 def test_no_orders_give_no_bundles(spark):
     assert bundle_rules(spark.createDataFrame([], "order_id int, product_name string")).count() == 0
+
+
+def test_rules_rest_on_the_bundles_found_once(spark):
+    fact = spark.range(60).selectExpr("cast(id / 3 as int) AS order_id", "concat('p', id % 3) AS product_name")
+    rules = bundle_rules(fact)
+    assert rules.count() == 3 * 2 + 3
+    assert b"CachedPartitions" in rules.rdd.toDebugString()
