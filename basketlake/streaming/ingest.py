@@ -15,7 +15,7 @@ from basketlake.schemas import BATCHES_SCHEMA, PAYLOAD_ROW_SCHEMA, RAW_SCHEMA
 from basketlake.sinks.zones import ZONE, zoned
 from basketlake.sources.archive import ARCHIVE_SCHEMA, archive_records
 from basketlake.sources.batches import batches_without_orders, flatten_orders
-from basketlake.sources.lake import feed_path, to_raw_schema
+from basketlake.sources.lake import feed_path, read_dataset, to_raw_schema
 from basketlake.sources.landing import ANY_AGE, stream_document_files
 from basketlake.sources.payloads import payload_failures, payload_lines_with_stamp
 
@@ -76,6 +76,14 @@ def _run(df: DataFrame, fmt: str, path: str, checkpoint: str, partition_by: list
     return _finish(_start(df, fmt, path, checkpoint, partition_by, options))[0]
 
 
+def _archive_folders(spark: SparkSession, archive_dir: str) -> list[str] | None:
+    """How the archive stream divides its files: not at all, unless the archive was begun with a folder per batch.
+
+    Most batches are one document, and a folder for each takes far longer to write and list than the documents.
+    """
+    return None if read_dataset(spark, f"{archive_dir}/batch_id=*", ARCHIVE_SCHEMA) is None else ["batch_id"]
+
+
 def ingest_new_payloads(spark: SparkSession, landing_dir: str, layout: LakeLayout, file_glob: str | None = None,
                         max_files_per_trigger: int | None = None, document_files: bool = False) -> StreamRun:
     """Archive new documents, then append their lines to the raw zone and report failures.
@@ -95,9 +103,11 @@ def ingest_new_payloads(spark: SparkSession, landing_dir: str, layout: LakeLayou
             return stream_document_files(spark, landing_dir, file_glob or "*.json", max_files_per_trigger)
         return landing_stream(spark, landing_dir, PAYLOAD_ROW_SCHEMA, file_glob, max_files_per_trigger)
 
+    # A file of documents may be parsed by one task only, so those of one landed file are archived in several.
+    records = archive_records(source()).repartition("payload_id", "file_name")
     run.input_rows["archive"] = _run(
-        archive_records(source()), "parquet", layout.archive, layout.checkpoint("payload_archive"),
-        partition_by=["batch_id"],
+        records, "parquet", layout.archive, layout.checkpoint("payload_archive"),
+        partition_by=_archive_folders(spark, layout.archive),
     )
 
     def archived() -> DataFrame:

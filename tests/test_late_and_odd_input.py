@@ -12,6 +12,7 @@ from basketlake.plans.layout import LakeLayout
 from basketlake.schemas import FACT_SCHEMA, PAYLOAD_ROW_SCHEMA
 from basketlake.sinks import reports, warehouse
 from basketlake.sources import archive, lake, payloads
+from basketlake.streaming import ingest
 from basketlake.streaming.ingest import ingest_new_payloads
 
 LINE = '{"orders": [{"order_id": %d, "products": [{"product_id": 7}]}]}'
@@ -38,6 +39,22 @@ def test_late_files_are_ingested_once(spark, scratch_dir):
     assert archive.read_archive(spark, layout.archive).count() == 2
 
 
+@pytest.mark.parametrize("folders", [None, ["batch_id"]])
+def test_streamed_archive_goes_on_as_it_was_begun(spark, scratch_dir, monkeypatch, folders):
+    landing, layout = f"{scratch_dir}/landing", LakeLayout(f"{scratch_dir}/lake")
+    _documents(spark, [LINE % i for i in range(20)]).coalesce(1).write.parquet(landing)
+    with monkeypatch.context() as begun:
+        if folders:
+            begun.setattr(ingest, "_archive_folders", lambda *_: folders)
+        ingest_new_payloads(spark, landing, layout)
+    _documents(spark, [LINE % i for i in range(20, 25)]).coalesce(1).write.mode("append").parquet(landing)
+    ingest_new_payloads(spark, landing, layout)
+    assert any(name.startswith("batch_id=") for name in os.listdir(layout.archive)) == bool(folders)
+    kept = {(r.batch_id, r.body) for r in archive.read_archive(spark, layout.archive).collect()}
+    assert len(kept) == 25 and ("20260501_000003", LINE % 3) in kept
+    assert sorted(r.order_id for r in lake.lake_scan(spark, layout.raw).collect()) == list(range(25))
+
+
 def test_very_long_document_is_archived_unchanged(spark, scratch_dir):
     docs = _documents(spark, ["x"]).withColumn("body", F.repeat(F.lit("0123456789ä\n"), 2_000_000))
     archive.archive_payloads(docs, f"{scratch_dir}/archive")
