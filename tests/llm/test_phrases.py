@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from basketlake.llm import phrases
 from tests.llm.conftest import SCHEMA
@@ -82,3 +83,13 @@ def test_scoring_broadcasts_no_copied_counts(spark, capsys):
 
 def test_no_text(spark):
     assert phrases.best_phrases(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_portions_do_not_depend_on_batches(monkeypatch):
+    monkeypatch.setattr(phrases, "CHUNK", 20)
+    monkeypatch.setattr(phrases, "MOST_HELD", 50)
+    rows = [(lang, f"text {i:02d}") for i in range(30) for lang in ("de", "en", f"l{i}")]
+    table = pa.table({"lang": [lang for lang, _ in rows], "text": [text for _, text in rows]})
+    whole, small = (list(phrases._by_language(iter(table.to_batches(size)))) for size in (len(rows), 4))
+    assert whole == small and sorted((lang, t) for lang, texts in whole for t in texts) == sorted(rows)
+    assert len(whole) < len(rows) and all(sum(map(len, texts)) < 30 for _, texts in whole)
