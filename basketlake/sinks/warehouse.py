@@ -10,7 +10,8 @@ when its line is added to the log, so a reader always finds one whole load:
 Default layout: files hold ranges of ``(order_id, product_id)`` that do not
 overlap, each sorted, so an order with a large share of all lines is written and
 read by several tasks, and file statistics let filters on orders skip files.
-Their number follows the number of rows.
+Their number follows the number of rows.  Most lines of a product describe it in
+the same words, so on the way to their file they leave these out.
 
 Bucketed layout (``buckets=n``): rows rebalanced by ``order_id`` and written into ``n``
 buckets by ``order_id``, sorted within each bucket.  Jobs that group or
@@ -32,6 +33,11 @@ DEFAULT_DATABASE = "warehouse"
 DEFAULT_TABLE = "order_fact"
 ROWS_PER_FILE = 2_000_000
 
+#: What a line says of its product.
+DESCRIPTION = ["product_name", "aisle_id", "aisle", "department_id", "department"]
+#: Products, most sold first, whose usual description every task knows; lines of others carry their own.
+KNOWN_PRODUCTS = 50_000
+
 #: Lines of the log: the place of a load, its buckets (0 for none) and the number of the load before it, if kept.
 _LOADS_SCHEMA = "number long, place string, buckets int, before long"
 _PLACES = ("load-a", "load-b", "load-c")
@@ -74,6 +80,31 @@ def read_fact_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(f"{location.rstrip('/')}/{load.place}")
 
 
+def _usual_descriptions(lines: DataFrame, products: int) -> DataFrame:
+    """``product_id, usual``: how most lines describe each of the products sold most."""
+    described = lines.where("product_id IS NOT NULL").groupBy("product_id", *DESCRIPTION).agg(F.count("*").alias("n"))
+    # Ties are broken by the values, so a repeated task finds the same descriptions.
+    most = F.max(F.struct("n", F.struct(*DESCRIPTION).alias("usual"))).alias("most")
+    known = described.groupBy("product_id").agg(most, F.sum("n").alias("sold"))
+    return known.orderBy(F.desc("sold"), "product_id").limit(products).select("product_id", "most.usual")
+
+
+def in_order(lines: DataFrame, files: int, known_products: int = KNOWN_PRODUCTS) -> DataFrame:
+    """The same lines in ``files`` sorted ranges of ``(order_id, product_id)``.
+
+    A line that describes its product as usual moves without the description
+    and gets it back in its range.
+    """
+    usual = F.broadcast(_usual_descriptions(lines, known_products))
+    own = F.struct(*DESCRIPTION)
+    rest = [c for c in lines.columns if c not in DESCRIPTION]
+    short = lines.join(usual, "product_id", "left").select(*rest, F.when(~own.eqNullSafe(F.col("usual")), own).alias("own"))
+    ranged = short.repartitionByRange(files, "order_id", "product_id").join(usual, "product_id", "left")
+    ranged = ranged.withColumn("usual", F.coalesce("own", "usual"))
+    whole = ranged.select(*[F.col(f"usual.{c}" if c in DESCRIPTION else c).alias(c) for c in lines.columns])
+    return whole.sortWithinPartitions("order_id", "product_id")
+
+
 def replace_fact_table(
     fact: DataFrame,
     location: str,
@@ -105,8 +136,7 @@ def replace_fact_table(
         writer = writer.bucketBy(int(buckets), "order_id").sortBy("order_id", "product_id")
     else:
         files = max(1, -(-(lines.count() if rows is None else rows) // rows_per_file))
-        ranged = lines.repartitionByRange(files, "order_id", "product_id")
-        writer = ranged.sortWithinPartitions("order_id", "product_id").write
+        writer = in_order(lines, files).write
     loading = f"`{database}`.`{table}_{uuid.uuid4().hex[:12]}`"
     writer.mode("overwrite").format("parquet").option("path", path).saveAsTable(loading)
     number = current.number + 1 if current else 1

@@ -83,6 +83,25 @@ def test_fact_files_are_sorted_by_order_and_product(spark, sf001, scratch_dir):
     assert out_of_order.count() == 0
 
 
+def test_lines_in_order_keep_their_own_product_descriptions(spark):
+    def line(order, product, name="Kale", aisle_id=1, aisle="greens", department_id=1, department="produce"):
+        return order, 1, 1, 0, 0, None, "x", product, name, aisle_id, aisle, department_id, department, 1, 0, 1
+
+    usual = [line(order, order % 3) for order in range(60, 0, -1)] * 2
+    odd = [line(7, 1, name="Kale, new"), line(8, 1, name=None), line(9, 2, None, None, None, None, None), line(4, None), line(None, 2)]
+    lines = spark.createDataFrame(usual + odd, FACT_SCHEMA)
+    for known in (1, 100):
+        got = warehouse.in_order(lines, 3, known_products=known)
+        assert got.schema.names == FACT_COLUMNS
+        assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, usual + odd))
+        keys = [[(r.order_id or 0, r.product_id or 0) for r in part] for part in got.rdd.glom().collect()]
+        assert len(keys) == 3 and sum(keys, []) == sorted(sum(keys, []))
+    # Only descriptions that are not the usual ones are shuffled into the ranges.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    always, unusual = plan[plan.index("RepartitionByExpression"):].splitlines()[1].split("CASE WHEN")
+    assert "add_to_cart_order" in always and "department" not in always and "department" in unusual
+
+
 def test_fact_table_is_bucketed_for_order_joins(spark, sf0001, scratch_dir):
     fact = quality.conform_fact(quality.clean_rows(_raw(spark, sf0001)))
     table = warehouse.replace_fact_table(fact, f"{scratch_dir}/fact", table="fact_buckets", buckets=4)
