@@ -8,20 +8,21 @@ an order adds pairs; ids sharing a name can give (A, A) and both (A, B) and
 
 Plan, built for skewed baskets:
 
-1. Collapse lines to ``(order_id, product_id, product_name) -> n``.  Any
-   number of repeated lines of one product becomes one row, and the pair
-   count of two such rows is ``n_a * n_b``; an order then holds at most one
-   row per distinct product, whatever its line count.
-2. Count the distinct products ``k`` of each order and join the count back to
-   those above ``products_per_task``, which get a fan-out
-   ``ceil(k / products_per_task)``.  That join is salted too, so no task ever
-   gets all products of a huge order to copy.  The left side of the self-join is
+1. Orders of at most ``products_per_task`` lines, nearly all, are shuffled once,
+   by order.  Their lines are collapsed to ``(order_id, product_id, product_name) -> n``
+   and joined with themselves where they lie; the pair count of two such rows is
+   ``n_a * n_b``.
+2. The lines of larger orders are collapsed the same way, so any number of repeated
+   lines of one product becomes one row.  Orders that still have more than
+   ``products_per_task`` distinct products ``k`` get a fan-out
+   ``ceil(k / products_per_task)``.  The left side of the self-join is
    salted by product id hash into that many slices and the right side is
-   replicated once per slice, so a huge order is spread over many tasks
-   while an ordinary order (fan-out 1) is joined exactly once.
-3. Equi-join on ``(order_id, salt)`` with the ``<`` residual (a sort-merge or
-   hash join, never a nested loop), multiply counts and aggregate per name
-   pair; the partial aggregate runs in the join's own stage.
+   replicated once per slice, so a huge order is spread over many tasks.  The join
+   that brings the fan-out to the products is salted too, so no task ever
+   gets all products of a huge order to copy.
+3. Both are equi-joins with the ``<`` residual (a sort-merge or
+   hash join, never a nested loop).  Counts are multiplied and aggregated per name
+   pair; the partial aggregate runs in the joins' own stage.
 """
 
 from __future__ import annotations
@@ -53,34 +54,31 @@ def with_fanout(per: DataFrame, products_per_task: int = DEFAULT_PRODUCTS_PER_TA
     return sized.select(*per.columns, F.coalesce("slices", F.lit(1)).cast("bigint").alias("fanout"))
 
 
+def _pairs(left: DataFrame, right: DataFrame, same: list[str]) -> DataFrame:
+    """Name pairs ``product_a, product_b`` of products with the same keys, with the number of line pairs ``n``."""
+    right = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns])
+    joined = left.join(right, [F.col(c) == F.col(f"r_{c}") for c in same] + [F.col("product_id") < F.col("r_product_id")])
+    names = F.col("product_name").alias("product_a"), F.col("r_product_name").alias("product_b")
+    return joined.select(*names, (F.col("n") * F.col("r_n")).alias("n"))
+
+
+def _pairs_of_large_orders(lines: DataFrame, products_per_task: int) -> DataFrame:
+    sized = with_fanout(product_counts_per_order(lines), products_per_task)
+    left = sized.withColumn("salt", F.pmod(F.xxhash64("product_id"), F.col("fanout")))
+    right = sized.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("fanout") - 1)))
+    return _pairs(left.drop("fanout"), right.drop("fanout"), ["order_id", "salt"])
+
+
 def pair_counts(lines: DataFrame, products_per_task: int = DEFAULT_PRODUCTS_PER_TASK) -> DataFrame:
     """Every name pair with its co-occurrence count over line pairs (no threshold)."""
-    per = product_counts_per_order(lines.select("order_id", "product_id", "product_name"))
-    sized = with_fanout(per, products_per_task)
-    left = sized.select(
-        F.col("order_id").alias("l_order"),
-        F.pmod(F.xxhash64("product_id"), F.col("fanout")).alias("l_salt"),
-        F.col("product_id").alias("l_pid"),
-        F.col("product_name").alias("product_a"),
-        F.col("n").alias("l_n"),
-    )
-    right = sized.select(
-        F.col("order_id").alias("r_order"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("fanout") - 1)).alias("r_salt"),
-        F.col("product_id").alias("r_pid"),
-        F.col("product_name").alias("product_b"),
-        F.col("n").alias("r_n"),
-    )
-    joined = left.join(
-        right,
-        (F.col("l_order") == F.col("r_order"))
-        & (F.col("l_salt") == F.col("r_salt"))
-        & (F.col("l_pid") < F.col("r_pid")),
-        "inner",
-    )
-    return joined.groupBy("product_a", "product_b").agg(
-        F.sum(F.col("l_n") * F.col("r_n")).alias("co_occurrence")
-    )
+    lines = lines.select("order_id", "product_id", "product_name").where("order_id IS NOT NULL AND product_id IS NOT NULL")
+    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
+    # At most one row per ``products_per_task`` lines.
+    large = F.broadcast(sizes.where(F.col("lines") > products_per_task).select("order_id"))
+    ordinary = product_counts_per_order(lines.join(large, "order_id", "left_anti").repartition("order_id"))
+    pairs = _pairs(ordinary, ordinary, ["order_id"])
+    pairs = pairs.unionByName(_pairs_of_large_orders(lines.join(large, "order_id", "left_semi"), products_per_task))
+    return pairs.groupBy("product_a", "product_b").agg(F.sum("n").alias("co_occurrence"))
 
 
 def market_basket_pairs(

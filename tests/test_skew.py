@@ -64,6 +64,20 @@ def test_products_of_a_hot_order_are_sized_in_several_tasks(spark):
     assert len(tasks) > 3 and max(tasks.values()) < 150
 
 
+def test_ordinary_orders_are_shuffled_once(spark, sf001):
+    settings_before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pairs = basket.pair_counts(spark.read.parquet(f"{sf001}/order_fact.parquet"))
+        plan = pairs._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        for key, value in settings_before.items():
+            spark.conf.set(key, value)
+    by_order = [node.split("- ")[-1].split()[0] for node in plan if "REPARTITION_BY_COL" in node]
+    assert sorted(by_order) == ["Exchange", "ReusedExchange"]
+
+
 def test_hot_user_segments(spark):
     # Made-up data: user 7 places 400 orders, others one or two.
     lines = [(o, 7, o, o % 9) for o in range(1, 401)] + [(1000 + u, 100 + u, 1, 3) for u in range(20)]
