@@ -132,6 +132,12 @@ def test_parse_matches_brute_force(spark, request, where):
     assert _norm(got) == _norm(expected)
 
 
+def test_lines_are_parsed_once(spark, sf001):
+    docs = spark.read.schema(PAYLOAD_ROW_SCHEMA).parquet(f"{sf001}/order_payloads.parquet")
+    plan = payloads.payload_lines_with_stamp(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 def test_archive_round_trip_is_verbatim(spark, sf001, scratch_dir):
     docs = spark.read.parquet(f"{sf001}/order_payloads.parquet")
     target = f"{scratch_dir}/archive"
